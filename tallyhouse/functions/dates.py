@@ -13,10 +13,18 @@ from tallyhouse.functions.text import col
 
 def yyyymmdd_to_date(c) -> Column:
     """An integer yyyymmdd to a date; NULL unless it has exactly eight digits
-    and names a real calendar day (20240229 is valid, 20230229 is not)."""
+    and names a real calendar day (20240229 is valid, 20230229 is not).
+
+    Pure integer arithmetic with an explicit calendar check, so no text is
+    formatted or parsed per row."""
     c = col(c)
-    return F.when(c.between(10_000_000, 99_999_999),
-                  F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    y = (c / 10_000).cast("int")
+    m = ((c / 100).cast("int") % 100)
+    d = c % 100
+    month_ok = c.between(10_000_000, 99_999_999) & m.between(1, 12)
+    first = F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
+    day_ok = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(month_ok & day_ok, F.make_date(y, m, d))
 
 
 def years_before(ts: dt.datetime, years: int) -> dt.datetime:

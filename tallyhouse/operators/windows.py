@@ -49,18 +49,12 @@ def _bucket_expr(c: Column, splits: list[float]) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(tree(1, len(splits) + 1))
 
 
-def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
-              buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
-    """Number rows 1..n in the total order ``order`` (whose first sort key is
-    the numeric column ``lead``, ascending, NULLs first), with no gaps.
-
-    A plain ``row_number()`` over an unpartitioned window moves every row into
-    one task. Instead, split points of ``lead`` are taken once with
-    ``approxQuantile`` and fixed as literals; each row goes to a range bucket,
-    rows are numbered inside their bucket in parallel, and the row count of
-    all earlier buckets is added. Bucket counts are one row per bucket, so
-    their broadcast is bounded by ``buckets``.
-    """
+def _range_buckets(df: DataFrame, lead: str, buckets: int | None,
+                   relative_error: float) -> tuple[DataFrame, DataFrame]:
+    """Assign each row a range bucket of the numeric column ``lead`` and
+    return (rows with ``__bucket``, per-bucket ``__offset`` = rows in all
+    earlier buckets). Split points come from one ``approxQuantile`` pass and
+    are fixed as literals; equal values always share a bucket."""
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -72,12 +66,48 @@ def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
         splits = sorted(set(q for q in qs if q is not None))
     b = "__bucket"
     with_bucket = df.withColumn(b, _bucket_expr(F.col(lead), splits))
-    w = Window.partitionBy(b).orderBy(*order)
-    numbered = with_bucket.withColumn("__rn", F.row_number().over(w))
     counts = with_bucket.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per bucket: a single-partition window here is bounded.
     offsets = counts.select(
-        b, (F.sum("__n").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
+        b, F.coalesce(F.sum("__n").over(
+            Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__offset"))
-    out = numbered.join(F.broadcast(offsets), b, "left")
-    key = (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast(T.LongType())
+    return with_bucket, offsets
+
+
+def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
+              buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+    """Number rows 1..n in the total order ``order`` (whose first sort key is
+    the numeric column ``lead``, ascending, NULLs first), with no gaps.
+
+    A plain ``row_number()`` over an unpartitioned window moves every row into
+    one task. Instead each row goes to a range bucket of ``lead``, rows are
+    numbered inside their bucket in parallel, and the row count of all earlier
+    buckets is added. Bucket offsets are one row per bucket, so their
+    broadcast is bounded by the bucket count.
+    """
+    with_bucket, offsets = _range_buckets(df, lead, buckets, relative_error)
+    w = Window.partitionBy("__bucket").orderBy(*order)
+    numbered = with_bucket.withColumn("__rn", F.row_number().over(w))
+    out = numbered.join(F.broadcast(offsets), "__bucket", "left")
+    key = (F.col("__offset") + F.col("__rn")).cast(T.LongType())
     return out.select(key.alias(name), *[F.col(c) for c in df.columns])
+
+
+def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bool = False,
+                         buckets: int | None = None,
+                         relative_error: float = 0.001) -> DataFrame:
+    """Add ``name``: how many rows have a strictly smaller ``value`` (strictly
+    larger with ``descending``). NULL values are not expected.
+
+    Computed per range bucket in parallel plus the rows of earlier buckets,
+    never in one task.
+    """
+    key = "__rank_value"
+    src = df.withColumn(key, (-F.col(value)) if descending else F.col(value))
+    with_bucket, offsets = _range_buckets(src, key, buckets, relative_error)
+    w = Window.partitionBy("__bucket").orderBy(F.col(key).asc_nulls_first())
+    ranked = with_bucket.withColumn("__rk", F.rank().over(w))
+    out = ranked.join(F.broadcast(offsets), "__bucket", "left")
+    below = (F.col("__offset") + F.col("__rk") - 1).cast(T.LongType())
+    return out.select(*[F.col(c) for c in df.columns], below.alias(name))
