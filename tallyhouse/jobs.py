@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import gold as G
+from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
 from tallyhouse.schemas import RAW_TABLES, read_raw
@@ -190,3 +191,43 @@ def category_moving_average(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.order_summary(_g(spark, raw_dir)["fact_sales"])
+
+
+# --- Data quality
+
+def check_key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = silver_tables(spark, raw_dir)
+    return Q.check_key_uniqueness(s, G.build_gold(s))
+
+
+def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = silver_tables(spark, raw_dir)
+    return Q.check_relationships(s, G.build_gold(s))
+
+
+def check_cleansing_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    as_of = resolve_as_of(spark)
+    raw = raw_tables(spark, raw_dir)
+    return Q.check_cleansing_rules(raw, S.build_silver(raw, as_of), as_of)
+
+
+def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.profile_columns(raw_tables(spark, raw_dir))
+
+
+def reconcile_layer_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = raw_tables(spark, raw_dir)
+    s = S.build_silver(raw, resolve_as_of(spark))
+    return Q.reconcile_layer_totals(raw, s, G.build_gold(s))
+
+
+def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.sales_quarantine(fact_sales(spark, raw_dir))[1]
+
+
+def country_value_map(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.country_value_map(read_raw(spark, raw_dir, "erp_loc_a101"))
+
+
+def gender_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.gender_resolution(silver_tables(spark, raw_dir))
