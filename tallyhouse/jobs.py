@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import gold as G
+from tallyhouse.plans import loads as L
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
 from tallyhouse.schemas import RAW_TABLES, read_raw
 from tallyhouse.session import resolve_as_of
+from tallyhouse.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -231,3 +233,41 @@ def country_value_map(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def gender_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.gender_resolution(silver_tables(spark, raw_dir))
+
+
+# --- Loads over the given raw tables
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    from tallyhouse.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def load_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage the raw tables in a fresh store, run the cleaned load and report
+    rows per table in load order."""
+    store = TableStore(spark, _fresh_root(spark, "load-silver"))
+    L.load_raw_frames(store, raw_tables(spark, raw_dir))
+    res = L.load_silver(spark, store, resolve_as_of(spark))
+    return spark.createDataFrame(
+        [(r.table_name, r.source_system, r.rows, r.status) for r in res],
+        "table_name string, source_system string, rows_loaded bigint, status string")
+
+
+def load_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw tables through the cleaned load into a committed, published star."""
+    store = TableStore(spark, _fresh_root(spark, "load-gold"))
+    L.load_raw_frames(store, raw_tables(spark, raw_dir))
+    L.load_silver(spark, store, resolve_as_of(spark))
+    res = L.load_gold(spark, store)
+    return spark.createDataFrame([(r.table_name, r.rows) for r in res],
+                                 "table_name string, rows bigint")
+
+
+def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return L.full_refresh(spark, raw_tables(spark, raw_dir), _fresh_root(spark, "full-refresh"),
+                          resolve_as_of(spark))
+
+
+def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    L.create_namespaces(spark)
+    return L.width_report(raw_tables(spark, raw_dir))
