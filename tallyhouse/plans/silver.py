@@ -40,22 +40,45 @@ def stamp(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     return df.withColumn("dwh_create_date", F.lit(as_of.date()))
 
 
-def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Drop rows without id, keep the newest version per id (NULL dates lose,
-    remaining ties go to the smallest row), trim names, decode codes."""
+def customer_order(df: DataFrame):
+    """Newest version first (NULL dates lose), then the smallest row in the
+    other raw columns, NULLs first: a total order, so the winner never
+    depends on input order, batches or repeats."""
+    return tie_order(df, [F.col("cst_create_date").desc_nulls_last()],
+                     skip=["cst_id", "cst_create_date"] + [c for c in df.columns
+                                                            if c not in RAW_CUSTOMER_COLUMNS])
+
+
+RAW_CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
+                        "cst_marital_status", "cst_gndr", "cst_create_date"]
+
+
+def customer_winners(raw: DataFrame) -> DataFrame:
+    """The winning raw row per non-NULL customer id."""
     keyed = raw.where(F.col("cst_id").isNotNull())
-    order = tie_order(keyed, [F.col("cst_create_date").desc_nulls_last()],
-                      skip=["cst_id", "cst_create_date"])
-    newest = latest_per_key(keyed, ["cst_id"], order)
-    out = newest.select(
+    return latest_per_key(keyed, ["cst_id"], customer_order(keyed))
+
+
+def clean_customers(winners: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim names and decode codes of winning raw rows; stamp the load date.
+    Columns in ``keep`` are carried through after the cleaned ones."""
+    out = winners.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         decode("cst_marital_status", MARITAL_STATUS, CRM_UNKNOWN).alias("cst_marital_status"),
         decode("cst_gndr", CRM_GENDER, CRM_UNKNOWN).alias("cst_gndr"),
         "cst_create_date",
+        F.lit(as_of.date()).alias("dwh_create_date"),
+        *keep,
     )
-    return stamp(out, as_of)
+    return out
+
+
+def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Drop rows without id, keep the newest version per id (NULL dates lose,
+    remaining ties go to the smallest row), trim names, decode codes."""
+    return clean_customers(customer_winners(raw), as_of)
 
 
 def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
     (a hot product or customer key) and turns a sort-merge join into a
     broadcast join when one side turns out small. The session clock is UTC so
     that dates and the run's as-of timestamp never shift with the host.
+    Streaming state lives in RocksDB, which spills to disk, so de-duplication
+    state that grows with the data never has to fit in executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
