@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import gold as G
+from tallyhouse.plans import identity as ID
+from tallyhouse.plans import learning as ML
+from tallyhouse.plans import lines as LN
 from tallyhouse.plans import loads as L
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
@@ -271,3 +274,42 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     L.create_namespaces(spark)
     return L.width_report(raw_tables(spark, raw_dir))
+
+
+# --- Line-level, approximate, identity and learned jobs
+
+def dedupe_resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return LN.dedupe_resent_sales(read_raw(spark, raw_dir, "crm_sales_details"))
+
+
+def sales_at_product_version(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = silver_tables(spark, raw_dir)
+    return LN.sales_at_product_version(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return LN.approx_distinct_customers_by_month(silver_sales(spark, raw_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _g(spark, raw_dir)
+    return LN.approx_order_value_quantiles(g["fact_sales"], g["dim_products"])
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return LN.approx_top_products(silver_sales(spark, raw_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ID.customer_identity_clusters(read_raw(spark, raw_dir, "crm_cust_info"))
+
+
+def sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _g(spark, raw_dir)
+    return ML.sales_forecast(ML.monthly_category_sales(g["fact_sales"], g["dim_products"]))
+
+
+def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _g(spark, raw_dir)
+    return ML.customer_clusters(
+        ML.customer_features(g["fact_sales"], g["dim_customers"], resolve_as_of(spark)))
