@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.text import norm_key
 from tallyhouse.operators.integrate import fits_broadcast
-from tallyhouse.plans.gold import gold_ctes
 from tallyhouse.plans.reports import with_product
 from tallyhouse.plans.silver import silver_ctes
 from tallyhouse.schemas import CRM_SALES_DETAILS
@@ -102,11 +101,3 @@ LEFT JOIN silver_products p
  AND p.prd_start_dt <= s.sls_order_dt
  AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
 """
-
-STREAM_DAILY_SALES_SQL = f"""WITH {gold_ctes()}
-SELECT f.order_date, p.category, CAST(sum(f.sales_amount) AS DECIMAL(22,2)) AS total_sales,
-       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS lines
-FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
-WHERE f.order_date IS NOT NULL
-GROUP BY 1, 2
-"""
