@@ -32,8 +32,26 @@ def silver_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, Da
     return S.build_silver(raw_tables(spark, raw_dir), resolve_as_of(spark, as_of))
 
 
+# Gold tables materialised in this process, per (session, raw folder, clock).
+_GOLD: dict[tuple, dict[str, DataFrame]] = {}
+
+
 def gold_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataFrame]:
-    return G.build_gold(silver_tables(spark, raw_dir, as_of))
+    """The star schema over ``raw_dir``, built once per session and clock:
+    both dimensions and the fact are checkpointed on first use and later jobs
+    read them back. Call ``forget`` after the raw tables change."""
+    clock = resolve_as_of(spark, as_of)
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), clock)
+    if key not in _GOLD:
+        g = G.build_gold(silver_tables(spark, raw_dir, clock))
+        g["fact_sales"] = G.checkpoint_df(g["fact_sales"])
+        _GOLD[key] = g
+    return _GOLD[key]
+
+
+def forget() -> None:
+    """Drop the reused gold tables, so the next job rebuilds them."""
+    _GOLD.clear()
 
 
 def _silver_one(spark, raw_dir, name, as_of=None) -> DataFrame:
@@ -69,13 +87,11 @@ def silver_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- Star schema
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = silver_tables(spark, raw_dir)
-    return G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return gold_tables(spark, raw_dir)["dim_customers"]
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = silver_tables(spark, raw_dir)
-    return G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return gold_tables(spark, raw_dir)["dim_products"]
 
 
 def dim_products_history(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -201,13 +217,11 @@ def order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- Data quality
 
 def check_key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = silver_tables(spark, raw_dir)
-    return Q.check_key_uniqueness(s, G.build_gold(s))
+    return Q.check_key_uniqueness(silver_tables(spark, raw_dir), gold_tables(spark, raw_dir))
 
 
 def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = silver_tables(spark, raw_dir)
-    return Q.check_relationships(s, G.build_gold(s))
+    return Q.check_relationships(silver_tables(spark, raw_dir), gold_tables(spark, raw_dir))
 
 
 def check_cleansing_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -223,7 +237,7 @@ def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reconcile_layer_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = raw_tables(spark, raw_dir)
     s = S.build_silver(raw, resolve_as_of(spark))
-    return Q.reconcile_layer_totals(raw, s, G.build_gold(s))
+    return Q.reconcile_layer_totals(raw, s, gold_tables(spark, raw_dir))
 
 
 def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:

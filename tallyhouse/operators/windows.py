@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.session import checkpoint_dir
+
 
 def tie_order(df: DataFrame, first: Sequence[Column], skip: Sequence[str]) -> list[Column]:
     """``first`` followed by every other column of ``df`` in schema order,
@@ -49,6 +51,13 @@ def _bucket_expr(c: Column, splits: list[float]) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(tree(1, len(splits) + 1))
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (it is read three times: split points, bucket counts
+    and the numbering) into the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _range_buckets(df: DataFrame, lead: str, buckets: int | None,
                    relative_error: float) -> tuple[DataFrame, DataFrame]:
     """Assign each row a range bucket of the numeric column ``lead`` and
@@ -86,6 +95,7 @@ def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
     buckets is added. Bucket offsets are one row per bucket, so their
     broadcast is bounded by the bucket count.
     """
+    df = _materialise(df)
     with_bucket, offsets = _range_buckets(df, lead, buckets, relative_error)
     w = Window.partitionBy("__bucket").orderBy(*order)
     numbered = with_bucket.withColumn("__rn", F.row_number().over(w))
@@ -104,7 +114,7 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     never in one task.
     """
     key = "__rank_value"
-    src = df.withColumn(key, (-F.col(value)) if descending else F.col(value))
+    src = _materialise(df.withColumn(key, (-F.col(value)) if descending else F.col(value)))
     with_bucket, offsets = _range_buckets(src, key, buckets, relative_error)
     w = Window.partitionBy("__bucket").orderBy(F.col(key).asc_nulls_first())
     ranked = with_bucket.withColumn("__rk", F.rank().over(w))

@@ -48,15 +48,18 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
 def resolve_as_of(spark: SparkSession, as_of=None) -> dt.datetime:
     """The run's as-of timestamp (UTC, whole seconds), fixed once per run.
 
-    An explicit value wins; otherwise the session setting ``tallyhouse.as_of``;
-    otherwise the current time. Every rule that depends on the clock (birth
-    date bounds, load date stamps, recency) reads this one value.
+    An explicit value wins; otherwise the session setting ``tallyhouse.as_of``.
+    Without either, the current time is taken once and recorded in the
+    session, so every job of the session uses the same clock. Every rule that
+    depends on the clock (birth date bounds, load date stamps, recency) reads
+    this one value.
     """
     if as_of is None:
         as_of = spark.conf.get(AS_OF_CONF, None)
     if as_of is None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        return now.replace(microsecond=0)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        spark.conf.set(AS_OF_CONF, now.isoformat(sep=" "))
+        return now
     if isinstance(as_of, dt.datetime):
         return as_of.replace(tzinfo=None, microsecond=0)
     if isinstance(as_of, dt.date):
