@@ -9,6 +9,7 @@ splits a hot product or customer key across tasks.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,9 +143,18 @@ def build_gold(silver: dict[str, DataFrame],
     the fact's keys refer to exactly those dimension rows.
     """
     persist = persist or (lambda name, df: checkpoint_df(df))
-    dc = persist("dim_customers", dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
-    dp = persist("dim_products", dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
+
+    def customers():
+        return persist("dim_customers", dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+
+    def products():
+        return persist("dim_products", dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
+
+    # The two dimensions are independent: build them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dc_future, dp_future = pool.submit(customers), pool.submit(products)
+        dc, dp = dc_future.result(), dp_future.result()
     fact = fact_sales(silver["crm_sales_details"], dp, dc)
     return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
 

@@ -115,7 +115,18 @@ def read_raw(spark, raw_dir: str, name: str):
     """Read one raw table stored as Parquet, conformed to its declared schema."""
     spec = RAW_BY_NAME[name]
     df = spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
-    return conform(df, spec)
+    return spread(conform(df, spec))
+
+
+def spread(df):
+    """Spread rows over every core when a scan yields fewer partitions than
+    the session can run at once (a file with a few large row groups); the
+    per-row cleaning and writing after it then run in parallel. A scan that
+    already has enough partitions, as at scale, is left as it is."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def conform(df, spec: TableSpec):
