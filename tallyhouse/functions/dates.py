@@ -37,11 +37,12 @@ def years_before(ts: dt.datetime, years: int) -> dt.datetime:
 def bound_date(c, as_of: dt.datetime, years: int) -> Column:
     """Keep a date only if, taken as midnight, it lies within
     [as_of - years, as_of]; otherwise NULL. Both bounds are constants, so the
-    comparison folds and can be pushed to the scan."""
+    comparison folds and can be pushed to the scan. Timestamps without time
+    zone are compared, so the result never depends on the session's zone."""
     c = col(c)
-    ts = c.cast("timestamp")
-    low = F.lit(years_before(as_of, years))
-    high = F.lit(as_of)
+    ts = c.cast("timestamp_ntz")
+    low = F.lit(years_before(as_of, years).isoformat(sep=" ")).cast("timestamp_ntz")
+    high = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return F.when((ts >= low) & (ts <= high), c)
 
 

@@ -286,7 +286,9 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    L.create_namespaces(spark)
+    """Declare the raw tables with their widths, and report how many stored
+    values in each width-limited column exceed its width."""
+    L.declare_raw_tables(spark, _fresh_root(spark, "declared"))
     return L.width_report(raw_tables(spark, raw_dir))
 
 

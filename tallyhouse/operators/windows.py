@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import types as T
 
 from tallyhouse.session import checkpoint_dir
@@ -39,16 +40,19 @@ def close_intervals(df: DataFrame, keys: Sequence, start: str, order: Sequence[C
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
 
 
-def _bucket_expr(c: Column, splits: list[float]) -> Column:
-    """Bucket number 1..len(splits)+1 from sorted split points by binary
-    search; NULL goes to bucket 0 so that NULLs number first."""
-    def tree(lo: int, hi: int) -> Column:
-        # buckets lo..hi, decided by splits[lo-1 .. hi-2]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c <= F.lit(splits[mid - 1]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    return F.when(c.isNull(), F.lit(0)).otherwise(tree(1, len(splits) + 1))
+def with_range_bucket(df: DataFrame, lead: str, splits: list[float], name: str) -> DataFrame:
+    """Add ``name``: the range bucket 1..len(splits)+1 of the numeric column
+    ``lead`` under sorted split points (a binary search per row, on the
+    JVM side), with NULL in bucket 0 so that NULLs number first. Equal values
+    always share a bucket."""
+    if not splits:
+        return df.withColumn(name, F.when(F.col(lead).isNull(), 0).otherwise(1))
+    edges = [float("-inf")] + splits + [float("inf")]
+    tmp_in, tmp_out = f"{name}__in", f"{name}__out"
+    b = Bucketizer(splits=edges, inputCol=tmp_in, outputCol=tmp_out, handleInvalid="keep")
+    out = b.transform(df.withColumn(tmp_in, F.col(lead).cast("double")))
+    bucket = F.when(F.col(lead).isNull(), 0).otherwise(F.col(tmp_out).cast("int") + 1)
+    return out.withColumn(name, bucket).drop(tmp_in, tmp_out)
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def _range_buckets(df: DataFrame, lead: str, buckets: int | None,
         qs = df.approxQuantile(lead, probs, relative_error)
         splits = sorted(set(q for q in qs if q is not None))
     b = "__bucket"
-    with_bucket = df.withColumn(b, _bucket_expr(F.col(lead), splits))
+    with_bucket = with_range_bucket(df, lead, splits, b)
     counts = with_bucket.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
     # One row per bucket: a single-partition window here is bounded.
     offsets = counts.select(

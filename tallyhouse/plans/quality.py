@@ -20,6 +20,7 @@ from tallyhouse.functions.text import decode, norm_key, remove_chars, trim_space
 from tallyhouse.operators.integrate import fits_broadcast
 from tallyhouse.plans.gold import customers_enriched, gold_ctes, resolved_gender
 from tallyhouse.plans.silver import CLOCK_SQL, COUNTRY, ERP_UNKNOWN, silver_ctes
+from tallyhouse.schemas import RAW_TABLES
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -502,3 +503,16 @@ LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.
 LEFT JOIN silver_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))
 GROUP BY 1, 2, 3
 """
+
+
+def _profile_sql(table: str, column: str, is_text: bool) -> str:
+    longest = f"CAST(max(length({column})) AS INTEGER)" if is_text else "CAST(NULL AS INTEGER)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS nulls, count(DISTINCT {column}) AS distinct_values, "
+            f"CAST(min({column}) AS VARCHAR) AS min_value, CAST(max({column}) AS VARCHAR) AS max_value, "
+            f"{longest} AS max_length FROM {table}")
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL ".join(
+    _profile_sql(t.name, c.name, isinstance(c.dtype, T.StringType))
+    for t in RAW_TABLES for c in t.columns)

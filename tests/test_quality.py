@@ -26,6 +26,7 @@ CHECKS = {
     "country_value_map": (lambda r, s, g: Q.country_value_map(r["erp_loc_a101"]),
                           Q.COUNTRY_VALUE_MAP_SQL),
     "gender_resolution": (lambda r, s, g: Q.gender_resolution(s), Q.GENDER_RESOLUTION_SQL),
+    "profile_columns": (lambda r, s, g: Q.profile_columns(r), Q.PROFILE_COLUMNS_SQL),
 }
 
 
