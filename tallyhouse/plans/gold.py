@@ -166,7 +166,7 @@ def publish(spark, gold: dict[str, DataFrame]) -> list[str]:
     return sorted(gold)
 
 
-# --- Reference SQL (DuckDB) over the raw tables.
+# --- Equivalent SQL (DuckDB) over the raw tables.
 
 def _asc(cols):
     return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)

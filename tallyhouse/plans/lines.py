@@ -84,7 +84,7 @@ def approx_top_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
                        (F.col("lines") / F.lit(max(n, 1))).cast("double").alias("share"))
 
 
-# --- Reference SQL (DuckDB) over the raw tables.
+# --- Equivalent SQL (DuckDB) over the raw tables.
 
 DEDUPE_RESENT_SALES_SQL = f"""
 SELECT {', '.join(CRM_SALES_DETAILS.names)}, count(*) AS copies

@@ -349,7 +349,7 @@ def gender_resolution(silver: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-# --- Reference SQL (DuckDB) over the raw tables.
+# --- Equivalent SQL (DuckDB) over the raw tables.
 
 _N = "upper(rtrim({}, ' '))"
 

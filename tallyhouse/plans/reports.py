@@ -431,7 +431,7 @@ def order_summary(fact: DataFrame) -> DataFrame:
         F.min("due_date").alias("due_date"))
 
 
-# --- Reference SQL (DuckDB) over the raw tables. CLOCK_SQL stands for as_of.
+# --- Equivalent SQL (DuckDB) over the raw tables. CLOCK_SQL stands for as_of.
 
 _W = f"WITH {gold_ctes()}"
 _TODAY = f"CAST({CLOCK_SQL} AS DATE)"

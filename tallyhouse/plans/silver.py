@@ -30,7 +30,7 @@ CRM_UNKNOWN = "N/a"
 ERP_UNKNOWN = "n/a"
 BIRTHDATE_MAX_YEARS = 120
 
-# DuckDB expression for the run clock in the reference SQL: the current UTC
+# DuckDB expression for the run clock in the equivalent SQL: the current UTC
 # time. Tests substitute a fixed timestamp for it.
 CLOCK_SQL = "CAST(timezone('UTC', now()) AS TIMESTAMP)"
 
@@ -156,7 +156,7 @@ def build_silver(raw: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, Dat
     return {name: fn(raw[name], as_of) for name, fn in BUILDERS.items()}
 
 
-# --- Reference SQL (DuckDB), over the raw tables registered under their names.
+# --- Equivalent SQL (DuckDB), over the raw tables registered under their names.
 
 def _asc(cols):
     return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)

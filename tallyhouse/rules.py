@@ -204,7 +204,7 @@ def gold_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.sql(GOLD_VIEWS_QUERY)
 
 
-# --- Reference SQL (DuckDB) over the raw tables.
+# --- Equivalent SQL (DuckDB) over the raw tables.
 
 DROP_NULL_KEYS_SQL = "SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL"
 TRIM_TEXT_SQL = """

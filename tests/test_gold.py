@@ -16,7 +16,7 @@ def silver_of(spark, raw_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_gold_matches_reference_sql(spark, request, folder):
+def test_gold_matches_equivalent_sql(spark, request, folder):
     raw_dir = request.getfixturevalue(folder)
     g = gold.build_gold(silver_of(spark, raw_dir))
     assert_same(g["dim_customers"], raw_dir, gold.DIM_CUSTOMERS_SQL, AS_OF)
@@ -24,7 +24,7 @@ def test_gold_matches_reference_sql(spark, request, folder):
     assert_same(g["fact_sales"], raw_dir, gold.FACT_SALES_SQL, AS_OF)
 
 
-def test_history_matches_reference_sql(spark, odd):
+def test_history_matches_equivalent_sql(spark, odd):
     s = silver_of(spark, odd)
     df = gold.dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     assert_same(df, odd, gold.DIM_PRODUCTS_HISTORY_SQL, AS_OF)

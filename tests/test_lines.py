@@ -17,7 +17,7 @@ from tests.test_reports import gold_of
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf01"])
-def test_dedupe_and_versions_match_reference_sql(spark, request, folder):
+def test_dedupe_and_versions_match_equivalent_sql(spark, request, folder):
     raw_dir = request.getfixturevalue(folder)
     raw = {t.name: read_raw(spark, raw_dir, t.name) for t in RAW_TABLES}
     s = build_silver(raw, AS_OF)

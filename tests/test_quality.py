@@ -32,7 +32,7 @@ CHECKS = {
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
 @pytest.mark.parametrize("folder", ["odd", "sf01"])
-def test_check_matches_reference_sql(spark, request, folder, name):
+def test_check_matches_equivalent_sql(spark, request, folder, name):
     raw_dir = request.getfixturevalue(folder)
     build, sql = CHECKS[name]
     assert_same(build(*layers(spark, raw_dir)), raw_dir, sql, AS_OF)

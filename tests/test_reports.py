@@ -72,7 +72,7 @@ REPORTS = {
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
 @pytest.mark.parametrize("folder", ["odd", "sf01"])
-def test_report_matches_reference_sql(spark, request, folder, name):
+def test_report_matches_equivalent_sql(spark, request, folder, name):
     raw_dir = request.getfixturevalue(folder)
     build, sql = REPORTS[name]
     assert_same(build(gold_of(spark, raw_dir)), raw_dir, sql, AS_OF)

@@ -10,6 +10,6 @@ RULES = ['drop_null_keys', 'trim_text', 'decode_marital_status', 'decode_crm_gen
 
 
 @pytest.mark.parametrize("name", RULES)
-def test_rule_matches_reference_sql(spark, odd, name):
+def test_rule_matches_equivalent_sql(spark, odd, name):
     df = getattr(rules, name)(spark, odd)
     assert_same(df, odd, getattr(rules, name.upper() + "_SQL"), AS_OF)

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("table,build,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_silver_matches_reference_sql(spark, request, folder, table, build, sql):
+def test_silver_matches_equivalent_sql(spark, request, folder, table, build, sql):
     raw_dir = request.getfixturevalue(folder)
     df = build(read_raw(spark, raw_dir, table), AS_OF)
     assert_same(df, raw_dir, sql, AS_OF)
