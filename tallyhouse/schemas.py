@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -123,13 +124,14 @@ def spread(df):
     the session can run at once (a file with a few large row groups); the
     per-row cleaning and writing after it then run in parallel. A scan that
     already has enough partitions, as at scale, is left as it is."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes neither
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def conform(df, spec: TableSpec):
     """Select the declared columns, by name and in order, cast to their types."""
-    from pyspark.sql import functions as F
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
