@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import types as T
 
+from tallyhouse.operators.integrate import fits_broadcast
 from tallyhouse.session import checkpoint_dir
 
 
@@ -109,19 +110,31 @@ def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
 
 
 def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bool = False,
-                         buckets: int | None = None,
+                         groups: Sequence[str] = (), buckets: int | None = None,
                          relative_error: float = 0.001) -> DataFrame:
-    """Add ``name``: how many rows have a strictly smaller ``value`` (strictly
-    larger with ``descending``). NULL values are not expected.
+    """Add ``name``: how many rows of the same group (all rows when
+    ``groups`` is empty) have a strictly smaller ``value`` (strictly larger
+    with ``descending``). ``value`` must not be NULL; NULL groups are a group.
 
-    Computed per range bucket in parallel plus the rows of earlier buckets,
-    never in one task.
+    Rows are split by group and by global value range, ranked inside each
+    piece in parallel, and offset by the rows of the same group in lower
+    pieces. A group holding most rows is therefore spread over many tasks.
     """
     key = "__rank_value"
     src = _materialise(df.withColumn(key, (-F.col(value)) if descending else F.col(value)))
-    with_bucket, offsets = _range_buckets(src, key, buckets, relative_error)
-    w = Window.partitionBy("__bucket").orderBy(F.col(key).asc_nulls_first())
+    with_bucket, _ = _range_buckets(src, key, buckets, relative_error)
+    parts = [*groups, "__bucket"]
+    counts = with_bucket.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__offset"))
+    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in parts], "__offset")
+    offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+    w = Window.partitionBy(*parts).orderBy(F.col(key).asc_nulls_first())
     ranked = with_bucket.withColumn("__rk", F.rank().over(w))
-    out = ranked.join(F.broadcast(offsets), "__bucket", "left")
+    cond = None
+    for c in parts:
+        eq = F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+        cond = eq if cond is None else cond & eq
+    out = ranked.join(offsets, cond, "inner")
     below = (F.col("__offset") + F.col("__rk") - 1).cast(T.LongType())
     return out.select(*[F.col(c) for c in df.columns], below.alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, months_between_months
-from tallyhouse.operators.integrate import size_checked_lookup
+from tallyhouse.operators.integrate import fits_broadcast, size_checked_lookup
 from tallyhouse.operators.windows import count_strictly_below
 from tallyhouse.plans.gold import gold_ctes
 from tallyhouse.plans.silver import CLOCK_SQL
@@ -245,11 +245,26 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         _sum("sales_amount").alias("total_sales"),
     )
     j = with_product(agg, dim_products, ["product_number", "category", "cost"])
-    w = Window.partitionBy("category").orderBy(F.col("total_sales").desc_nulls_last())
     margin = (F.col("total_sales") - F.col("cost") * F.col("total_quantity")).cast("decimal(33,2)")
-    return j.select("product_key", "product_number", "category", "cost", "orders", "customers",
-                    "total_quantity", "total_sales", margin.alias("margin"),
-                    F.rank().over(w).cast("int").alias("sales_rank"))
+    cols = ["product_key", "product_number", "category", "cost", "orders", "customers",
+            "total_quantity", "total_sales", margin.alias("margin")]
+    return rank_within(j.select(*cols), "category", "total_sales", "sales_rank")
+
+
+def rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``name`` = 1 + rows of the same group with a strictly greater
+    ``value``; NULL values rank after all others, equal to each other. The
+    ranks are computed in value-range pieces, so a group holding most rows
+    never lands in one task."""
+    present = df.where(F.col(value).isNotNull())
+    ranked = count_strictly_below(present, value, "__above", descending=True, groups=[group])
+    ranked = ranked.withColumn(name, (F.col("__above") + 1).cast("int")).drop("__above")
+    sizes = present.groupBy(F.col(group).alias("__g")).agg(F.count(F.lit(1)).alias("__n"))
+    missing = df.where(F.col(value).isNull())
+    last = missing.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes,
+                        F.col(group).eqNullSafe(F.col("__g")), "left")
+    last = last.withColumn(name, (F.coalesce(F.col("__n"), F.lit(0)) + 1).cast("int"))
+    return ranked.unionByName(last.drop("__g", "__n"))
 
 
 def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int = 5) -> DataFrame:
