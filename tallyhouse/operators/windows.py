@@ -34,11 +34,42 @@ def latest_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> Da
 
 
 def close_intervals(df: DataFrame, keys: Sequence, start: str, order: Sequence[Column],
-                    end: str) -> DataFrame:
+                    end: str, buckets: int | None = None) -> DataFrame:
     """Set ``end`` to the day before the next version's ``start`` within each
-    key, NULL for the last version."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    key, NULL for the last version. ``order`` is a total order whose first
+    sort key is ``start`` ascending, NULLs first.
+
+    A key's versions are cut into pieces by global ranges of ``start``: the
+    next version is found inside the piece, or, for a piece's last version,
+    is the first start of the key's next piece. A key with most of the
+    versions is therefore spread over many tasks.
+    """
+    key_cols = [k.alias(f"__key{i}") if isinstance(k, Column) else F.col(k).alias(f"__key{i}")
+                for i, k in enumerate(keys)]
+    key_names = [f"__key{i}" for i in range(len(keys))]
+    days = "__start_days"
+    src = df.select("*", *key_cols, F.datediff(F.col(start), F.lit("1970-01-01")).alias(days))
+    src = _materialise(src)
+    with_bucket, _ = _range_buckets(src, days, buckets, 0.001)
+    piece = [*key_names, "__bucket"]
+    inside = Window.partitionBy(*piece).orderBy(*order)
+    nxt = with_bucket.withColumn("__next", F.lead(F.col(start)).over(inside)).withColumn(
+        "__is_last", F.lead(F.lit(1)).over(inside).isNull())
+    # First start of each piece (its rows are ordered by start, NULLs first).
+    firsts = with_bucket.groupBy(*piece).agg(
+        F.when(F.count(F.lit(1)) > F.count(start), F.lit(None).cast("date"))
+        .otherwise(F.min(start)).alias("__first"))
+    following = Window.partitionBy(*key_names).orderBy("__bucket")
+    firsts = firsts.select(*[F.col(c).alias(f"__f{c}") for c in piece],
+                           F.lead("__first").over(following).alias("__next_piece"))
+    cond = None
+    for c in piece:
+        eq = F.col(c).eqNullSafe(F.col(f"__f{c}"))
+        cond = eq if cond is None else cond & eq
+    j = nxt.join(firsts, cond, "left")
+    next_start = F.when(F.col("__is_last"), F.col("__next_piece")).otherwise(F.col("__next"))
+    return j.select(*[F.col(c) for c in df.columns if c != end], F.date_sub(next_start, 1).alias(end)) \
+        .select(*df.columns if end in df.columns else [*df.columns, end])
 
 
 def with_range_bucket(df: DataFrame, lead: str, splits: list[float], name: str) -> DataFrame:
