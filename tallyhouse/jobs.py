@@ -221,7 +221,11 @@ def check_key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Q.check_relationships(silver_tables(spark, raw_dir), gold_tables(spark, raw_dir))
+    """Counts per relationship; the unmatched rows themselves are stored in a
+    fresh store under the checkpoint folder."""
+    s, g = silver_tables(spark, raw_dir), gold_tables(spark, raw_dir)
+    Q.store_unmatched(TableStore(spark, _fresh_root(spark, "relationships")), s, g, L.new_run_id())
+    return Q.check_relationships(s, g)
 
 
 def check_cleansing_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -241,7 +245,11 @@ def reconcile_layer_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Q.sales_quarantine(fact_sales(spark, raw_dir))[1]
+    """Quarantined fact rows, read back from the table they were written to
+    next to the clean rows."""
+    store = TableStore(spark, _fresh_root(spark, "quarantine"))
+    Q.store_quarantine(store, fact_sales(spark, raw_dir), L.new_run_id())
+    return store.read("quality", "sales_quarantined")
 
 
 def country_value_map(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -111,6 +111,16 @@ def unmatched_rows(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) ->
     return out
 
 
+def store_unmatched(store, silver: dict[str, DataFrame], gold: dict[str, DataFrame],
+                    run_id: str) -> dict[str, int]:
+    """Write each relationship's unmatched left rows to ``quality.unmatched_<name>``,
+    committed together; returns rows per relationship."""
+    staged = [store.stage("quality", f"unmatched_{name}", df)
+              for name, df in unmatched_rows(silver, gold).items()]
+    store.commit(staged, run_id)
+    return {w.table_name: w.rows for w in staged}
+
+
 # --- Cleansing rules
 
 def _valid_yyyymmdd(c: str) -> Column:
@@ -323,6 +333,16 @@ def sales_quarantine(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return r.where(~bad).drop("reasons"), r.where(bad)
 
 
+def store_quarantine(store, fact: DataFrame, run_id: str) -> tuple[int, int]:
+    """Write clean and quarantined fact rows to two tables, committed
+    together; returns (clean rows, quarantined rows)."""
+    clean, bad = sales_quarantine(fact)
+    staged = [store.stage("quality", "sales_clean", clean),
+              store.stage("quality", "sales_quarantined", bad)]
+    store.commit(staged, run_id)
+    return staged[0].rows, staged[1].rows
+
+
 # --- Reviews of single rules
 
 def country_value_map(raw_locations: DataFrame) -> DataFrame:

@@ -62,3 +62,15 @@ def test_profile_covers_every_raw_column(spark, odd):
             r = rows[(t.name, c.name)]
             assert (r.rows, r.nulls, r.distinct_values) == (n, nulls, d), (t.name, c.name)
             assert r.max_length == ml, (t.name, c.name)
+
+
+def test_unmatched_and_quarantine_tables_are_stored(spark, odd, workdir):
+    from tallyhouse.sources.store import TableStore
+    raw, s, g = layers(spark, odd)
+    store = TableStore(spark, f"{workdir}/store")
+    counts = Q.store_unmatched(store, s, g, "run")
+    summary = {r.relationship: r.unmatched_rows for r in Q.check_relationships(s, g).collect()}
+    assert {k.replace("unmatched_", ""): v for k, v in counts.items()} == summary
+    clean, bad = Q.store_quarantine(store, g["fact_sales"], "run")
+    assert clean + bad == g["fact_sales"].count()
+    assert store.read("quality", "sales_quarantined").count() == bad
