@@ -120,23 +120,27 @@ def _range_buckets(df: DataFrame, lead: str, buckets: int | None,
     return with_bucket, offsets
 
 
-def dense_key(df: DataFrame, name: str, lead: str, order: Sequence[Column],
-              buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
-    """Number rows 1..n in the total order ``order`` (whose first sort key is
-    the numeric column ``lead``, ascending, NULLs first), with no gaps.
-
-    A plain ``row_number()`` over an unpartitioned window moves every row into
-    one task. Instead each row goes to a range bucket of ``lead``, rows are
-    numbered inside their bucket in parallel, and the row count of all earlier
-    buckets is added. Bucket offsets are one row per bucket, so their
-    broadcast is bounded by the bucket count.
+def dense_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number rows 1..n in the total order ``order``, with no gaps.
+
+    A ``row_number()`` over an unpartitioned window moves every row into one
+    task. Instead the rows are sorted globally: Spark range-partitions them
+    on the whole sort key (equal leading values split by the later columns),
+    each row takes an increasing id inside its sorted partition, and the
+    sorted rows are checkpointed so the ids are read back, never recomputed.
+    A row's key is the number of rows in earlier partitions plus its place
+    in its own; the per-partition counts are one row per partition.
     """
-    df = _materialise(df)
-    with_bucket, offsets = _range_buckets(df, lead, buckets, relative_error)
-    w = Window.partitionBy("__bucket").orderBy(*order)
-    numbered = with_bucket.withColumn("__rn", F.row_number().over(w))
-    out = numbered.join(F.broadcast(offsets), "__bucket", "left")
-    key = (F.col("__offset") + F.col("__rn")).cast(T.LongType())
+    ordered = _materialise(df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("__id"), 33)
+    counts = ordered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"),
+                                                      F.min("__id").alias("__first"))
+    # One row per partition: a single-partition window here is bounded.
+    offsets = counts.select("__part", "__first", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__offset"))
+    out = ordered.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    key = (F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast(T.LongType())
     return out.select(key.alias(name), *[F.col(c) for c in df.columns])
 
 

@@ -69,7 +69,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_create_date").alias("create_date"),
     )
     order = tie_order(rows, [F.col("customer_id").asc_nulls_first()], skip=["customer_id"])
-    return dense_key(rows, "customer_key", "customer_id", order)
+    return dense_key(rows, "customer_key", order)
 
 
 def products_with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     current = products.where(F.col("prd_end_dt").isNull())
     rows = _product_rows(products_with_category(current, categories)).drop("end_date")
     order = tie_order(rows, [F.col("product_id").asc_nulls_first()], skip=["product_id"])
-    return dense_key(rows, "product_key", "product_id", order)
+    return dense_key(rows, "product_key", order)
 
 
 def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFram
     rows = _product_rows(products_with_category(products, categories))
     rows = rows.withColumn("is_current", F.col("end_date").isNull())
     order = tie_order(rows, [F.col("product_id").asc_nulls_first()], skip=["product_id"])
-    return dense_key(rows, "version_key", "product_id", order)
+    return dense_key(rows, "version_key", order)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

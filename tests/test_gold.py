@@ -36,9 +36,20 @@ def test_dense_keys_are_one_to_n_with_many_buckets(spark, odd):
     rows = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]).drop(
         "customer_key")
     order = tie_order(rows, [F.col("customer_id").asc_nulls_first()], skip=["customer_id"])
-    many = dense_key(rows, "k", "customer_id", order, buckets=37)
-    one = dense_key(rows, "k", "customer_id", order, buckets=1)
-    a = sorted(tuple(r) for r in many.collect())
-    b = sorted(tuple(r) for r in one.collect())
-    assert [r[0] for r in a] == list(range(1, len(a) + 1))
-    assert a == b
+    # One customer id repeated on many rows (a hot leading value).
+    hot = (rows.limit(1).withColumn("__n", F.explode(F.sequence(F.lit(0), F.lit(499))))
+           .select("customer_id", F.concat("customer_number", F.col("__n").cast("string"))
+                   .alias("customer_number"), *rows.columns[2:]))
+    rows = rows.unionByName(hot)
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = sorted(tuple(r) for r in dense_key(rows.repartition(5), "k", order).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r[0] for r in many] == list(range(1, len(many) + 1))
+    # The same numbering as one ordered pass over all rows.
+    ordered = sorted((tuple(r) for r in rows.collect()),
+                     key=lambda t: tuple((v is not None, v) for v in t))
+    assert [r[1:] for r in many] == ordered
