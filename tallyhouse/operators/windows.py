@@ -151,25 +151,36 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     ``groups`` is empty) have a strictly smaller ``value`` (strictly larger
     with ``descending``). ``value`` must not be NULL; NULL groups are a group.
 
-    Rows are split by group and by global value range, ranked inside each
-    piece in parallel, and offset by the rows of the same group in lower
-    pieces. A group holding most rows is therefore spread over many tasks.
+    Rows are first collapsed to (group, value, count) map-side, so a value
+    shared by most rows is one row from then on. The distinct values are
+    split by global value range into pieces that are summed in parallel,
+    offset by the counts of lower pieces of the same group, and joined back.
     """
     key = "__rank_value"
-    src = _materialise(df.withColumn(key, (-F.col(value)) if descending else F.col(value)))
-    with_bucket, _ = _range_buckets(src, key, buckets, relative_error)
+    keyed = df.withColumn(key, (-F.col(value)) if descending else F.col(value))
+    distinct = _materialise(keyed.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("__n")))
+    with_bucket, _ = _range_buckets(distinct, key, buckets, relative_error)
     parts = [*groups, "__bucket"]
-    counts = with_bucket.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    counts = with_bucket.groupBy(*parts).agg(F.sum("__n").alias("__bn"))
     lower = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__offset"))
-    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in parts], "__offset")
+    offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
+                            F.coalesce(F.sum("__bn").over(lower), F.lit(0)).alias("__offset"))
     offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
-    w = Window.partitionBy(*parts).orderBy(F.col(key).asc_nulls_first())
-    ranked = with_bucket.withColumn("__rk", F.rank().over(w))
+    # Distinct values are one row each, so the rows before a value are exactly
+    # the smaller values of its piece.
+    inside = Window.partitionBy(*parts).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    within = with_bucket.withColumn("__in", F.coalesce(F.sum("__n").over(inside), F.lit(0)))
+    below = within.join(offsets, _null_safe(parts, "__o_"), "inner").select(
+        *[F.col(c).alias(f"__b_{c}") for c in [*groups, key]],
+        (F.col("__offset") + F.col("__in")).cast(T.LongType()).alias(name))
+    below = F.broadcast(below) if fits_broadcast(below) else below
+    out = keyed.join(below, _null_safe([*groups, key], "__b_"), "inner")
+    return out.select(*[F.col(c) for c in df.columns], name)
+
+
+def _null_safe(cols: Sequence[str], prefix: str) -> Column:
     cond = None
-    for c in parts:
-        eq = F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    for c in cols:
+        eq = F.col(c).eqNullSafe(F.col(prefix + c))
         cond = eq if cond is None else cond & eq
-    out = ranked.join(offsets, cond, "inner")
-    below = (F.col("__offset") + F.col("__rk") - 1).cast(T.LongType())
-    return out.select(*[F.col(c) for c in df.columns], below.alias(name))
+    return cond
