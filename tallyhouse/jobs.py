@@ -61,45 +61,55 @@ def _silver_one(spark, raw_dir, name, as_of=None) -> DataFrame:
 # --- Cleaned tables
 
 def silver_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned customers: newest version per id, trimmed names, decoded codes."""
     return _silver_one(spark, raw_dir, "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned product versions with derived end dates, split keys, repaired cost and line."""
     return _silver_one(spark, raw_dir, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned order lines: real dates and reconciled amount and unit price."""
     return _silver_one(spark, raw_dir, "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned ERP demographics: prefix-free ids, plausible birth dates, decoded gender."""
     return _silver_one(spark, raw_dir, "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned ERP locations: dash-free ids and normalised countries."""
     return _silver_one(spark, raw_dir, "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ERP categories copied unchanged with the load date."""
     return _silver_one(spark, raw_dir, "erp_px_cat_g1v2")
 
 
 # --- Star schema
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer dimension with ERP birth date, gender and country and a dense key."""
     return gold_tables(spark, raw_dir)["dim_customers"]
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product dimension of current versions with category and a dense key."""
     return gold_tables(spark, raw_dir)["dim_products"]
 
 
 def dim_products_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every product version with validity period, current flag and category."""
     s = silver_tables(spark, raw_dir)
     return G.dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales fact: cleaned lines keyed by current product and customer."""
     return gold_tables(spark, raw_dir)["fact_sales"]
 
 
@@ -110,113 +120,137 @@ def _g(spark, raw_dir):
 
 
 def sales_by_country_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales, quantity, orders and lines per customer country and product category."""
     g = _g(spark, raw_dir)
     return R.sales_by_country_category(g["fact_sales"], g["dim_customers"], g["dim_products"])
 
 
 def sales_rollup_country_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Country and category sales with country subtotals and a grand total."""
     g = _g(spark, raw_dir)
     return R.sales_rollup_country_category(g["fact_sales"], g["dim_customers"], g["dim_products"])
 
 
 def customer_behavior(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer: orders, products, quantity, sales, first/last order, recency, order value."""
     g = _g(spark, raw_dir)
     return R.customer_behavior(g["fact_sales"], g["dim_customers"], resolve_as_of(spark))
 
 
 def product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product: orders, customers, quantity, sales, margin and rank in its category."""
     g = _g(spark, raw_dir)
     return R.product_performance(g["fact_sales"], g["dim_products"])
 
 
 def sales_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order month: totals, running sales and change from the previous month."""
     return R.sales_trends(_g(spark, raw_dir)["fact_sales"])
 
 
 def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and spend per VIP / Regular / New segment."""
     return R.customer_segments(_g(spark, raw_dir)["fact_sales"])
 
 
 def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per customer."""
     return R.rfm_scores(_g(spark, raw_dir)["fact_sales"], resolve_as_of(spark))
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers of each first-order month still ordering in later months."""
     return R.cohort_retention(_g(spark, raw_dir)["fact_sales"])
 
 
 def top_customers_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten best customers by sales in each country, ties kept."""
     g = _g(spark, raw_dir)
     return R.top_customers_by_country(g["fact_sales"], g["dim_customers"])
 
 
 def top_products_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five best products by quantity in each category, ties kept."""
     g = _g(spark, raw_dir)
     return R.top_products_by_category(g["fact_sales"], g["dim_products"])
 
 
 def category_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each category's sales and share of all sales."""
     g = _g(spark, raw_dir)
     return R.category_share(g["fact_sales"], g["dim_products"])
 
 
 def yoy_product_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product and year: sales, average year and change from the previous year."""
     return R.yoy_product_sales(_g(spark, raw_dir)["fact_sales"])
 
 
 def shipping_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order month: shipped lines, days to ship, late and early shipments."""
     return R.shipping_performance(_g(spark, raw_dir)["fact_sales"])
 
 
 def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per repeat customer: order days and average and longest gap."""
     return R.repeat_purchase_interval(_g(spark, raw_dir)["fact_sales"])
 
 
 def new_vs_returning_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order month: first-time against returning customers and their sales."""
     return R.new_vs_returning_customers(_g(spark, raw_dir)["fact_sales"])
 
 
 def sales_pivot_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per category, one sales column per order year."""
     g = _g(spark, raw_dir)
     return R.sales_pivot_by_year(g["fact_sales"], g["dim_products"])
 
 
 def demographic_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, buyers and sales by age band and gender."""
     g = _g(spark, raw_dir)
     return R.demographic_sales(g["fact_sales"], g["dim_customers"], resolve_as_of(spark))
 
 
 def margin_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category and year: sales, cost at current cost, margin and margin share."""
     g = _g(spark, raw_dir)
     return R.margin_by_category(g["fact_sales"], g["dim_products"])
 
 
 def product_line_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product line and year: sales, quantity, customers and lines."""
     g = _g(spark, raw_dir)
     return R.product_line_trends(g["fact_sales"], g["dim_products"])
 
 
 def dormant_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers without an order in the last year before the run date."""
     g = _g(spark, raw_dir)
     return R.dormant_customers(g["fact_sales"], g["dim_customers"], resolve_as_of(spark))
 
 
 def customer_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New customers per creation month with the running total."""
     return R.customer_growth(dim_customers(spark, raw_dir))
 
 
 def category_moving_average(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly sales per category with a three-month moving average."""
     g = _g(spark, raw_dir)
     return R.category_moving_average(g["fact_sales"], g["dim_products"])
 
 
 def order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per order: lines, products, customers, quantity, value and dates."""
     return R.order_summary(_g(spark, raw_dir)["fact_sales"])
 
 
 # --- Data quality
 
 def check_key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, NULL keys and repeated keys for the seven keys the star relies on."""
     return Q.check_key_uniqueness(silver_tables(spark, raw_dir), gold_tables(spark, raw_dir))
 
 
@@ -229,16 +263,19 @@ def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_cleansing_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows breaking each cleansing rule in the raw and in the cleaned tables."""
     as_of = resolve_as_of(spark)
     raw = raw_tables(spark, raw_dir)
     return Q.check_cleansing_rules(raw, S.build_silver(raw, as_of), as_of)
 
 
 def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values, extremes and longest text of every raw column."""
     return Q.profile_columns(raw_tables(spark, raw_dir))
 
 
 def reconcile_layer_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row counts across layers and the sales total between cleaned lines and fact."""
     raw = raw_tables(spark, raw_dir)
     s = S.build_silver(raw, resolve_as_of(spark))
     return Q.reconcile_layer_totals(raw, s, gold_tables(spark, raw_dir))
@@ -253,10 +290,12 @@ def sales_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def country_value_map(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw country value, what it becomes, its rows and customers."""
     return Q.country_value_map(read_raw(spark, raw_dir, "erp_loc_a101"))
 
 
 def gender_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """CRM gender against ERP gender and the resolved gender, counted."""
     return Q.gender_resolution(silver_tables(spark, raw_dir))
 
 
@@ -303,37 +342,45 @@ def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- Line-level, approximate, identity and learned jobs
 
 def dedupe_resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per distinct raw order line with its number of copies."""
     return LN.dedupe_resent_sales(read_raw(spark, raw_dir, "crm_sales_details"))
 
 
 def sales_at_product_version(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each cleaned line with the product version valid on its order date."""
     s = silver_tables(spark, raw_dir)
     return LN.sales_at_product_version(s["crm_sales_details"], s["crm_prd_info"])
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per month, exact line counts."""
     return LN.approx_distinct_customers_by_month(silver_sales(spark, raw_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line sales per category."""
     g = _g(spark, raw_dir)
     return LN.approx_order_value_quantiles(g["fact_sales"], g["dim_products"])
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products holding at least one percent of all order lines."""
     return LN.approx_top_products(silver_sales(spark, raw_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer records linked by shared ids or customer numbers, clustered."""
     return ID.customer_identity_clusters(read_raw(spark, raw_dir, "crm_cust_info"))
 
 
 def sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly sales forecast per category for the next twelve months."""
     g = _g(spark, raw_dir)
     return ML.sales_forecast(ML.monthly_category_sales(g["fact_sales"], g["dim_products"]))
 
 
 def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers grouped by k-means on recency, frequency, spend and demographics."""
     g = _g(spark, raw_dir)
     return ML.customer_clusters(
         ML.customer_features(g["fact_sales"], g["dim_customers"], resolve_as_of(spark)))

@@ -45,17 +45,20 @@ def trim_text(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def decode_marital_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw marital code next to its label (Married, Single or N/a)."""
     c = _raw(spark, raw_dir, "crm_cust_info")
     return c.select("cst_id", "cst_marital_status",
                     decode("cst_marital_status", S.MARITAL_STATUS, S.CRM_UNKNOWN).alias("marital_status"))
 
 
 def decode_crm_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw CRM gender code next to its label (Male, Female or N/a)."""
     c = _raw(spark, raw_dir, "crm_cust_info")
     return c.select("cst_id", "cst_gndr", decode("cst_gndr", S.CRM_GENDER, S.CRM_UNKNOWN).alias("gender"))
 
 
 def split_product_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product key split into category id (characters 1-5, '-' as '_') and product number (7 on)."""
     p = _raw(spark, raw_dir, "crm_prd_info")
     return p.select("prd_id", "prd_key",
                     F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
@@ -63,17 +66,20 @@ def split_product_key(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def repair_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw cost next to the repaired cost (NULL or negative become 0)."""
     p = _raw(spark, raw_dir, "crm_prd_info")
     return p.select("prd_id", "prd_cost", clamp_floor("prd_cost", 0, "decimal(10,2)").alias("cost"))
 
 
 def decode_product_line(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw product line code next to its label."""
     p = _raw(spark, raw_dir, "crm_prd_info")
     return p.select("prd_id", "prd_line",
                     decode("prd_line", S.PRODUCT_LINE, S.CRM_UNKNOWN).alias("product_line"))
 
 
 def parse_int_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The three yyyymmdd integers of each line next to the dates they become."""
     s = _raw(spark, raw_dir, "crm_sales_details")
     return s.select("sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
                     yyyymmdd_to_date("sls_order_dt").alias("order_date"),
@@ -82,45 +88,53 @@ def parse_int_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def recompute_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw amount, quantity and price next to the reconciled amount."""
     s = _raw(spark, raw_dir, "crm_sales_details")
     return s.select("sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
                     reconciled_sales("sls_sales", "sls_quantity", "sls_price").alias("sales"))
 
 
 def derive_price(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw amount, quantity and price next to the reconciled unit price."""
     s = _raw(spark, raw_dir, "crm_sales_details")
     return s.select("sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
                     reconciled_price("sls_sales", "sls_quantity", "sls_price").alias("price"))
 
 
 def strip_id_prefix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ERP demographics id next to the customer number without one NAS prefix."""
     d = _raw(spark, raw_dir, "erp_cust_az12")
     return d.select("cid", strip_prefix("cid", "NAS").alias("customer_number"))
 
 
 def bound_birthdate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw birth date next to the date kept within 120 years before the run clock."""
     d = _raw(spark, raw_dir, "erp_cust_az12")
     as_of = resolve_as_of(spark)
     return d.select("cid", "bdate", bound_date("bdate", as_of, S.BIRTHDATE_MAX_YEARS).alias("birthdate"))
 
 
 def decode_erp_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw ERP gender text next to its label (Male, Female or n/a)."""
     d = _raw(spark, raw_dir, "erp_cust_az12")
     return d.select("cid", "gen", decode("gen", S.ERP_GENDER, S.ERP_UNKNOWN, fold="lower").alias("gender"))
 
 
 def remove_id_separators(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ERP location id next to the customer number without dashes."""
     loc = _raw(spark, raw_dir, "erp_loc_a101")
     return loc.select("cid", remove_chars("cid", "-").alias("customer_number"))
 
 
 def normalize_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw country value next to the normalised country."""
     loc = _raw(spark, raw_dir, "erp_loc_a101")
     return loc.select("cid", "cntry",
                       decode("cntry", S.COUNTRY, S.ERP_UNKNOWN, passthrough=True).alias("country"))
 
 
 def resolve_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per dimension row: CRM gender, joined ERP gender and the resolved gender."""
     s = jobs.silver_tables(spark, raw_dir)
     j = G.customers_enriched(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     return j.select("cst_id", F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"),
@@ -128,6 +142,7 @@ def resolve_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def current_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned product versions without an end date."""
     return jobs.silver_products(spark, raw_dir).where(F.col("prd_end_dt").isNull())
 
 
@@ -137,42 +152,50 @@ def latest_per_key(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validity_end_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every product version with its start and derived end date."""
     p = _raw(spark, raw_dir, "crm_prd_info")
     closed = S.silver_products(p, resolve_as_of(spark))
     return closed.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_end_dt")
 
 
 def customer_surrogate_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer dimension key against customer id."""
     return jobs.dim_customers(spark, raw_dir).select("customer_key", "customer_id")
 
 
 def product_surrogate_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product dimension key against product id."""
     return jobs.dim_products(spark, raw_dir).select("product_key", "product_id")
 
 
 def join_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned customers left-joined to every matching ERP demographics row."""
     s = jobs.silver_tables(spark, raw_dir)
     d = s["erp_cust_az12"].select("cid", "bdate", "gen")
     return lookup(s["crm_cust_info"].select("cst_id", "cst_key"), d, norm_key("cst_key"), norm_key("cid"))
 
 
 def join_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned customers left-joined to every matching ERP location row."""
     s = jobs.silver_tables(spark, raw_dir)
     loc = s["erp_loc_a101"].select("cid", "cntry")
     return lookup(s["crm_cust_info"].select("cst_id", "cst_key"), loc, norm_key("cst_key"), norm_key("cid"))
 
 
 def join_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned product versions left-joined to every matching category row."""
     s = jobs.silver_tables(spark, raw_dir)
     j = G.products_with_category(s["crm_prd_info"].select("prd_id", "cat_id"), s["erp_px_cat_g1v2"])
     return j.select("prd_id", "cat_id", F.col("__c_id").alias("id"), "cat", "subcat", "maintenance")
 
 
 def lookup_product_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each fact line's product key."""
     return jobs.fact_sales(spark, raw_dir).select("order_number", "product_key")
 
 
 def lookup_customer_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each fact line's customer key."""
     return jobs.fact_sales(spark, raw_dir).select("order_number", "customer_key")
 
 
