@@ -50,7 +50,7 @@ def close_intervals(df: DataFrame, keys: Sequence, start: str, order: Sequence[C
     days = "__start_days"
     src = df.select("*", *key_cols, F.datediff(F.col(start), F.lit("1970-01-01")).alias(days))
     src = _materialise(src)
-    with_bucket, _ = _range_buckets(src, days, buckets, 0.001)
+    with_bucket = _range_buckets(src, days, buckets, 0.001)
     piece = [*key_names, "__bucket"]
     inside = Window.partitionBy(*piece).orderBy(*order)
     nxt = with_bucket.withColumn("__next", F.lead(F.col(start)).over(inside)).withColumn(
@@ -94,30 +94,28 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rows per range piece: a piece is sorted by one task, so this bounds the
+# work of any task; more rows give more pieces, up to MAX_PIECES.
+ROWS_PER_PIECE = 2_000_000
+MAX_PIECES = 4096
+
+
 def _range_buckets(df: DataFrame, lead: str, buckets: int | None,
-                   relative_error: float) -> tuple[DataFrame, DataFrame]:
-    """Assign each row a range bucket of the numeric column ``lead`` and
-    return (rows with ``__bucket``, per-bucket ``__offset`` = rows in all
-    earlier buckets). Split points come from one ``approxQuantile`` pass and
-    are fixed as literals; equal values always share a bucket."""
-    spark = df.sparkSession
+                   relative_error: float) -> DataFrame:
+    """Assign each row of ``df`` (already materialised) a range bucket of the
+    numeric column ``lead``. Without an explicit count, one bucket per
+    ROWS_PER_PIECE rows. Split points come from one ``approxQuantile`` pass
+    and are fixed as literals; equal values always share a bucket."""
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        rows = df.count()
+        buckets = min(MAX_PIECES, max(1, -(-rows // ROWS_PER_PIECE)))
     buckets = max(1, buckets)
     splits: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         qs = df.approxQuantile(lead, probs, relative_error)
         splits = sorted(set(q for q in qs if q is not None))
-    b = "__bucket"
-    with_bucket = with_range_bucket(df, lead, splits, b)
-    counts = with_bucket.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per bucket: a single-partition window here is bounded.
-    offsets = counts.select(
-        b, F.coalesce(F.sum("__n").over(
-            Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"))
-    return with_bucket, offsets
+    return with_range_bucket(df, lead, splits, "__bucket")
 
 
 def dense_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
@@ -159,20 +157,21 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     key = "__rank_value"
     keyed = df.withColumn(key, (-F.col(value)) if descending else F.col(value))
     distinct = _materialise(keyed.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("__n")))
-    with_bucket, _ = _range_buckets(distinct, key, buckets, relative_error)
+    with_bucket = _range_buckets(distinct, key, buckets, relative_error)
     parts = [*groups, "__bucket"]
     counts = with_bucket.groupBy(*parts).agg(F.sum("__n").alias("__bn"))
     lower = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
                             F.coalesce(F.sum("__bn").over(lower), F.lit(0)).alias("__offset"))
-    offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+    # Without groups there is one offset row per bucket: bounded by construction.
+    offsets = F.broadcast(offsets) if not groups or fits_broadcast(offsets) else offsets
     # Distinct values are one row each, so the rows before a value are exactly
     # the smaller values of its piece.
     inside = Window.partitionBy(*parts).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     within = with_bucket.withColumn("__in", F.coalesce(F.sum("__n").over(inside), F.lit(0)))
-    below = within.join(offsets, _null_safe(parts, "__o_"), "inner").select(
+    below = _materialise(within.join(offsets, _null_safe(parts, "__o_"), "inner").select(
         *[F.col(c).alias(f"__b_{c}") for c in [*groups, key]],
-        (F.col("__offset") + F.col("__in")).cast(T.LongType()).alias(name))
+        (F.col("__offset") + F.col("__in")).cast(T.LongType()).alias(name)))
     below = F.broadcast(below) if fits_broadcast(below) else below
     out = keyed.join(below, _null_safe([*groups, key], "__b_"), "inner")
     return out.select(*[F.col(c) for c in df.columns], name)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, months_between_months
 from tallyhouse.operators.integrate import fits_broadcast, size_checked_lookup
 from tallyhouse.operators.windows import count_strictly_below
-from tallyhouse.plans.gold import gold_ctes
+from tallyhouse.plans.gold import checkpoint_df, gold_ctes
 from tallyhouse.plans.silver import CLOCK_SQL
 
 SUM_TYPE = "decimal(22,2)"
@@ -102,10 +102,12 @@ def rfm_scores(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.coalesce(F.col("sales"), F.lit(0)).cast(SUM_TYPE).alias("monetary"),
     )
+    # The customer measures are read four times: materialise them once.
+    c = checkpoint_df(c)
+    n = c.count()
     c = count_strictly_below(c, "recency_days", "__wr", descending=True)
     c = count_strictly_below(c, "frequency", "__wf")
     c = count_strictly_below(c, "monetary", "__wm")
-    n = c.count()
 
     def score(w: str) -> F.Column:
         return (F.lit(1) + F.floor(F.col(w) * 5 / F.lit(max(n, 1)))).cast("int")
@@ -256,6 +258,8 @@ def rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     ``value``; NULL values rank after all others, equal to each other. The
     ranks are computed in value-range pieces, so a group holding most rows
     never lands in one task."""
+    # The input is read several times: materialise it once.
+    df = checkpoint_df(df)
     present = df.where(F.col(value).isNotNull())
     ranked = count_strictly_below(present, value, "__above", descending=True, groups=[group])
     ranked = ranked.withColumn(name, (F.col("__above") + 1).cast("int")).drop("__above")
