@@ -1,9 +1,8 @@
-"""Joins between sources: left lookups on normalised keys, unmatched rows."""
+"""Joins between sources: left lookups on normalised keys, with a size check
+before anything is broadcast."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,26 +39,3 @@ def size_checked_lookup(left: DataFrame, right: DataFrame, left_key: Column, rig
     right side takes a shuffle join with adaptive skew splitting."""
     return lookup(left, right, left_key, right_key, how=how,
                   broadcast=fits_broadcast(right, max_rows))
-
-
-def match_counts(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column,
-                 id_col: str = "__row") -> DataFrame:
-    """For each left row, how many right rows match: the left rows with a
-    ``__matches`` column. Right keys are first reduced to (key, count), so the
-    join never multiplies rows."""
-    rk = right.where(right_key.isNotNull()).groupBy(right_key.alias("__rk")).agg(
-        F.count(F.lit(1)).alias("__matches"))
-    lk = left.withColumn("__lk", left_key)
-    out = lk.join(rk, F.col("__lk") == F.col("__rk"), "left")
-    return out.withColumn("__matches", F.coalesce(F.col("__matches"), F.lit(0))).drop("__rk")
-
-
-def unmatched(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
-    """Left rows with no match on the right, NULL keys included."""
-    rk = right.where(right_key.isNotNull()).select(right_key.alias("__rk")).distinct()
-    lk = left.withColumn("__lk", left_key)
-    return lk.join(rk, F.col("__lk") == F.col("__rk"), "left_anti").drop("__lk")
-
-
-def select_prefixed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])

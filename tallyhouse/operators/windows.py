@@ -62,11 +62,7 @@ def close_intervals(df: DataFrame, keys: Sequence, start: str, order: Sequence[C
     following = Window.partitionBy(*key_names).orderBy("__bucket")
     firsts = firsts.select(*[F.col(c).alias(f"__f{c}") for c in piece],
                            F.lead("__first").over(following).alias("__next_piece"))
-    cond = None
-    for c in piece:
-        eq = F.col(c).eqNullSafe(F.col(f"__f{c}"))
-        cond = eq if cond is None else cond & eq
-    j = nxt.join(firsts, cond, "left")
+    j = nxt.join(firsts, _null_safe(piece, "__f"), "left")
     next_start = F.when(F.col("__is_last"), F.col("__next_piece")).otherwise(F.col("__next"))
     return j.select(*[F.col(c) for c in df.columns if c != end], F.date_sub(next_start, 1).alias(end)) \
         .select(*df.columns if end in df.columns else [*df.columns, end])
