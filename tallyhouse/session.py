@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
     that dates and the run's as-of timestamp never shift with the host.
     Streaming state lives in RocksDB, which spills to disk, so de-duplication
     state that grows with the data never has to fit in executor memory.
+    Spark removes checkpoint files of DataFrames that are no longer
+    referenced, so lineage cuts do not pile up in the shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
