@@ -1,12 +1,15 @@
-"""Window operators: newest row per key, validity intervals, dense keys."""
+"""Ordered operators: newest row per key, validity intervals, dense keys and
+ranks. Every one of them spreads a hot key, group or value over many tasks:
+group limits are applied before the shuffle, keys are numbered from a global
+sort, and intervals and ranks are computed in value-range pieces."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import types as T
 
 from tallyhouse.operators.integrate import fits_broadcast
@@ -84,8 +87,9 @@ def with_range_bucket(df: DataFrame, lead: str, splits: list[float], name: str)
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` (it is read three times: split points, bucket counts
-    and the numbering) into the shared checkpoint folder."""
+    """Checkpoint ``df`` into the shared checkpoint folder: the operators
+    read their input more than once (counts, split points, the main pass),
+    and the reads must see the same rows without recomputing them."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
