@@ -140,8 +140,10 @@ def _untrimmed(*cols: str) -> Column:
 
 
 def _bad_sales(sales: str, quantity: str, price: str) -> Column:
-    ok = _true(F.col(sales) == F.abs(F.col(price)) * F.col(quantity))
-    return F.col(sales).isNull() | F.col(price).isNull() | ~ok
+    """Sales missing, price missing, or sales differing from |price| x
+    quantity (a missing quantity leaves the comparison unknown)."""
+    differs = _true(F.col(sales) != F.abs(F.col(price)) * F.col(quantity))
+    return F.col(sales).isNull() | F.col(price).isNull() | differs
 
 
 
@@ -314,7 +316,7 @@ def quarantine_reasons() -> list[tuple[str, Column]]:
         ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
         ("bad_price", F.col("price").isNull() | (F.col("price") <= 0)),
         ("sales_mismatch", F.col("sales_amount").isNull()
-         | ~_true(F.col("sales_amount") == F.col("price") * F.col("quantity"))),
+         | _true(F.col("sales_amount") != F.col("price") * F.col("quantity"))),
         ("unknown_product", F.col("product_key").isNull()),
         ("unknown_customer", F.col("customer_key").isNull()),
     ]
@@ -434,7 +436,7 @@ def _untrim_sql():
 
 
 _BADSALES = ("(sls_sales IS NULL OR sls_price IS NULL "
-             "OR NOT coalesce(sls_sales = abs(sls_price) * sls_quantity, false))")
+             "OR coalesce(sls_sales <> abs(sls_price) * sls_quantity, false))")
 
 CHECK_CLEANSING_RULES_SQL = f"""WITH {silver_ctes()}
 {_cr('null_customer_id', 'crm_cust_info', 'crm_cust_info', 'cst_id IS NULL', 'silver_customers', 'cst_id IS NULL')}
@@ -490,7 +492,7 @@ _REASONS_SQL = """list_sort(list_filter([
    CASE WHEN due_date < order_date THEN 'due_before_order' END,
    CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity' END,
    CASE WHEN price IS NULL OR price <= 0 THEN 'bad_price' END,
-   CASE WHEN sales_amount IS NULL OR NOT coalesce(sales_amount = price * quantity, false)
+   CASE WHEN sales_amount IS NULL OR coalesce(sales_amount <> price * quantity, false)
         THEN 'sales_mismatch' END,
    CASE WHEN product_key IS NULL THEN 'unknown_product' END,
    CASE WHEN customer_key IS NULL THEN 'unknown_customer' END], lambda x: x IS NOT NULL))"""

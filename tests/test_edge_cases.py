@@ -173,3 +173,24 @@ def test_gender_fallback_and_key_matching(spark):
                    (3, "n/a", None), (4, "Female", None)]
     keys = sorted(r.customer_key for r in G.dim_customers(customers, demo, loc).collect())
     assert keys == [1, 2, 3, 4, 5]
+
+
+def test_quarantine_reasons(spark):
+    from tallyhouse.plans.quality import with_reasons
+    d = dt.date
+    # Fact rows made up for the test.
+    rows = [
+        ("SO1", 1, 1, d(2020, 1, 2), d(2020, 1, 1), d(2020, 1, 3), Decimal("10.00"), 1, Decimal("10.00")),
+        ("SO2", None, 1, None, None, None, Decimal("10.00"), None, None),
+        ("SO3", 1, None, d(2020, 1, 1), d(2020, 1, 5), d(2019, 12, 1), None, 2, Decimal("5.00")),
+        ("SO4", 1, 1, d(2020, 1, 1), d(2020, 1, 5), d(2020, 1, 9), Decimal("10.00"), 2, Decimal("5.00")),
+    ]
+    schema = ("order_number string, product_key long, customer_key long, order_date date, "
+              "shipping_date date, due_date date, sales_amount decimal(12,2), quantity int, "
+              "price decimal(12,2)")
+    got = {r.order_number: r.reasons for r in with_reasons(spark.createDataFrame(rows, schema)).collect()}
+    assert got["SO1"] == ["ship_before_order"]
+    # Without quantity and price the product cannot be compared, so no mismatch.
+    assert got["SO2"] == ["bad_price", "bad_quantity", "missing_order_date", "unknown_product"]
+    assert got["SO3"] == ["due_before_order", "sales_mismatch", "unknown_customer"]
+    assert got["SO4"] == []
