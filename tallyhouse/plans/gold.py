@@ -138,11 +138,12 @@ def build_gold(silver: dict[str, DataFrame],
                persist: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The three gold tables from the six cleaned tables.
 
-    ``persist(name, df)`` materialises each dimension before the fact looks
-    it up (by default a checkpoint), so surrogate keys are computed once and
-    the fact's keys refer to exactly those dimension rows.
+    Numbering already materialises each dimension's sorted rows, so its
+    surrogate keys are computed once and the fact's keys refer to exactly
+    those rows. ``persist(name, df)`` may store each dimension before the
+    fact looks it up (the gold load writes them to the table store).
     """
-    persist = persist or (lambda name, df: checkpoint_df(df))
+    persist = persist or (lambda name, df: df)
 
     def customers():
         return persist("dim_customers", dim_customers(

@@ -42,7 +42,9 @@ def test_cleaning_scan_prunes_and_pushes(spark, odd, capsys):
 def test_fact_looks_up_dimensions_by_broadcast(spark, odd, capsys):
     g = gold_of(spark, odd)
     s = S.build_silver({t: read_raw(spark, odd, t) for t in S.BUILDERS}, AS_OF)
-    fact = G.fact_sales(s["crm_sales_details"], g["dim_products"], g["dim_customers"])
+    # Dimensions as the gold load stores them before the fact looks them up.
+    dp, dc = G.checkpoint_df(g["dim_products"]), G.checkpoint_df(g["dim_customers"])
+    fact = G.fact_sales(s["crm_sales_details"], dp, dc)
     plan = plan_text(fact, capsys)
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 2
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
