@@ -213,6 +213,12 @@ def demographic_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.demographic_sales(g["fact_sales"], g["dim_customers"], resolve_as_of(spark))
 
 
+def yoy_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category and order year: sales and change from the previous year."""
+    g = _g(spark, raw_dir)
+    return R.yoy_category_sales(g["fact_sales"], g["dim_products"])
+
+
 def margin_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per category and year: sales, cost at current cost, margin and margin share."""
     g = _g(spark, raw_dir)

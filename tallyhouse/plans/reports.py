@@ -313,6 +313,22 @@ def yoy_product_sales(fact: DataFrame) -> DataFrame:
         (F.col("year_sales") - F.col("prev_year_sales")).cast("decimal(23,2)").alias("yoy_change"))
 
 
+def yoy_category_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per category and order year (dated lines; NULL category is a group):
+    sales, the previous calendar year's sales (NULL when that year has no
+    lines) and the change between them."""
+    j = with_product(fact.where(F.col("order_date").isNotNull())
+                     .select("product_key", "order_date", "sales_amount"), dim_products, ["category"])
+    cy = j.groupBy("category", F.year("order_date").alias("order_year")).agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast(SUM_TYPE).alias("year_sales"))
+    # One row per category and year: the window per category is small.
+    w = Window.partitionBy("category").orderBy("order_year")
+    prev = F.when(F.lag("order_year").over(w) == F.col("order_year") - 1, F.lag("year_sales").over(w))
+    out = cy.select("category", "order_year", "year_sales", prev.cast(SUM_TYPE).alias("prev_year_sales"))
+    return out.withColumn("yoy_change",
+                          (F.col("year_sales") - F.col("prev_year_sales")).cast("decimal(23,2)"))
+
+
 def margin_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per category and order year: sales, cost at current product cost,
     margin and margin percentage."""
@@ -641,6 +657,15 @@ SELECT a.product_key, a.order_year, a.year_sales,
 FROM a LEFT JOIN a p ON p.product_key = a.product_key AND p.order_year = a.order_year - 1
 """
 
+YOY_CATEGORY_SALES_SQL = f"""{_W}, {_FACT_CATEGORY},
+a AS (SELECT category, CAST(year(order_date) AS INTEGER) AS order_year,
+             CAST(coalesce(sum(sales_amount), 0) AS DECIMAL(22,2)) AS year_sales
+      FROM fc WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.category, a.order_year, a.year_sales, p.year_sales AS prev_year_sales,
+       CAST(a.year_sales - p.year_sales AS DECIMAL(23,2)) AS yoy_change
+FROM a LEFT JOIN a p ON p.category IS NOT DISTINCT FROM a.category AND p.order_year = a.order_year - 1
+"""
+
 MARGIN_BY_CATEGORY_SQL = f"""{_W}, {_FACT_CATEGORY},
 a AS (SELECT category, CAST(year(order_date) AS INTEGER) AS order_year, {_S} AS total_sales,
              CAST(sum(cost * quantity) AS DECIMAL(31,2)) AS total_cost

@@ -49,6 +49,8 @@ REPORTS = {
     "yoy_product_sales": (lambda g: R.yoy_product_sales(g["fact_sales"]), R.YOY_PRODUCT_SALES_SQL),
     "margin_by_category": (lambda g: R.margin_by_category(g["fact_sales"], g["dim_products"]),
                            R.MARGIN_BY_CATEGORY_SQL),
+    "yoy_category_sales": (lambda g: R.yoy_category_sales(g["fact_sales"], g["dim_products"]),
+                           R.YOY_CATEGORY_SALES_SQL),
     "product_line_trends": (lambda g: R.product_line_trends(g["fact_sales"], g["dim_products"]),
                             R.PRODUCT_LINE_TRENDS_SQL),
     "category_moving_average": (
