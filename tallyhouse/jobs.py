@@ -25,10 +25,12 @@ from tallyhouse.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The six raw tables under ``raw_dir``, conformed to their schemas."""
     return {t.name: read_raw(spark, raw_dir, t.name) for t in RAW_TABLES}
 
 
 def silver_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataFrame]:
+    """The six cleaned tables built from the raw tables under ``raw_dir``."""
     return S.build_silver(raw_tables(spark, raw_dir), resolve_as_of(spark, as_of))
 
 
@@ -334,6 +336,7 @@ def load_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the cleaned load twice on the same raw tables and compare the runs."""
     return L.full_refresh(spark, raw_tables(spark, raw_dir), _fresh_root(spark, "full-refresh"),
                           resolve_as_of(spark))
 

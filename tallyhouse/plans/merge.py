@@ -27,6 +27,7 @@ SOURCE_COLUMNS = tuple(RAW_PREFIX + c for c in RAW_CUSTOMER_COLUMNS)
 
 
 def bucket_of(key: F.Column, buckets: int) -> F.Column:
+    """The hash bucket 0..buckets-1 of a key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
@@ -76,6 +77,7 @@ class BucketedTable:
 
 
 def customers_table(store: TableStore, buckets: int = 16) -> BucketedTable:
+    """The stored cleaned customers that merges update, bucketed by id."""
     return BucketedTable(store, "silver", "crm_cust_info_merged", "cst_id", buckets)
 
 

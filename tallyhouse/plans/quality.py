@@ -257,6 +257,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
+    """Profiles of every column of every raw table."""
     return _union([profile_table(df, name) for name, df in raw.items()])
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Column:
+    """A declared column: name, type and, for text, its width."""
+
     name: str
     dtype: T.DataType
     width: int | None = None  # declared maximum characters for text
@@ -22,6 +24,8 @@ class Column:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A declared table: name, source system, extract file and columns."""
+
     name: str
     system: str  # "crm" or "erp"
     file_name: str  # extract file name inside the source folder
