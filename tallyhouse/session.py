@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 AS_OF_CONF = "tallyhouse.as_of"
 
+#: Folders written by ``stored`` in this process.
+_STORED: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "tallyhouse",
                   shuffle_partitions: int | None = None,
@@ -97,3 +101,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/{name}-{stamp}-{os.getpid()}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared scratch folder and
+    return it as read back.
+
+    This cuts the lineage: what follows reads the table, so a lost executor
+    costs only the tasks it was running, and columns that are not needed are
+    not read. The tables stay until ``drop_stored`` is called.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(path)
+    _STORED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(spark: SparkSession) -> int:
+    """Delete the tables that ``stored`` has written in this process, once no
+    result that reads them is needed any more. Returns how many."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dropped = 0
+    while _STORED:
+        path = hadoop(_STORED.pop())
+        dropped += bool(path.getFileSystem(conf).delete(path, True))
+    return dropped
