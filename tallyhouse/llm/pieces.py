@@ -305,7 +305,7 @@ def settle_edges(chunks: pd.DataFrame) -> pd.DataFrame:
     for k, right in enumerate(chunks["right"]):
         best = before[k].max(0) + (after[k + 1].max(1) if k + 1 < len(after) else 0)
         states.append(int(right[int(np.argmax(best))]))
-    return chunks[["n", "chunk"]].assign(enter=states[:-1], leave=states[1:])
+    return chunks[["n", "section", "chunk"]].assign(enter=states[:-1], leave=states[1:])
 
 
 def trace_chunk(pieces: Pieces, part: str, at: int, size: int, enter: int, leave: int) -> list[int]:

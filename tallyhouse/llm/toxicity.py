@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from tallyhouse.session import stored
 
 ORDER, DECAY = 3, 0.7  # letters in a sequence, and its weight for each place that it spans
 WINDOW = 20  # longer words are looked at in overlapping windows
-BATCH = 1024  # words compared at a time
+BATCH = 256  # words compared at a time
 REMEMBERED = 700_000  # words whose scores a worker remembers
 EDGES = ".,;:!?\"'()[]{}<>«»“”„’…-*_"
 SPELLED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")  # a word written letter by letter
@@ -40,76 +42,108 @@ def text_words(text: str) -> set[str]:
 def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
     """The normalised subsequence kernel of each word (up to WINDOW letters) and landmark."""
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    own = np.array([_self_likeness(mark) for mark in landmarks], np.float32)
     longest = max(map(len, landmarks))
-    marks = np.array([[*map(ord, mark), *[0] * (longest - len(mark))] for mark in landmarks]).T
+    marks = _letters(landmarks, longest)
+    own = _with_themselves(marks)
     by_length: dict[int, list[int]] = {}
     for k, word in enumerate(words):
         by_length.setdefault(len(word), []).append(k)
     for length, at in by_length.items():
-        for some in np.array_split(np.array(at), -(-len(at) // BATCH)) if length >= ORDER else []:
-            letters = np.array([[*map(ord, words[k])] for k in some]).T
+        for start in range(0, len(at), BATCH) if length >= ORDER else []:
+            some = at[start:start + BATCH]
+            letters = _letters([words[k] for k in some], length)
             value = _gapped(letters[:, None, :, None] == marks[None, :, None, :])
-            itself = np.array([_self_likeness(words[k]) for k in some], np.float32)
-            out[some] = value / np.sqrt(itself[:, None] * own)
+            out[some] = value / np.sqrt(_with_themselves(letters)[:, None] * own)
     return out
 
 
+@cache
+def _sequences(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all sequences of ORDER letters in a word, and what each counts."""
+    places = np.array([*combinations(range(length), ORDER)], int).reshape(-1, ORDER).T
+    return places, (DECAY ** (places[-1] - places[0])).astype(np.float32)
+
+
+def _letters(words: list[str], length: int) -> np.ndarray:
+    """Character codes by place and word; places after a word's end hold 0."""
+    padded = "".join([word.ljust(length, "\0") for word in words]).encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(padded, np.uint32).reshape(len(words), length).T
+
+
+def _with_themselves(letters: np.ndarray) -> np.ndarray:
+    """The kernel of each word with itself."""
+    same = (letters[:, None] == letters) & (letters > 0)
+    return np.maximum(_gapped(same[..., None])[:, 0], 1e-9)
+
+
 def _gapped(same: np.ndarray) -> np.ndarray:
     """Sum over all common sequences of ORDER letters of DECAY to the places
     they span. ``same`` tells for each letter of a word and of a landmark, and
     for each pair of these, whether the letters agree."""
     letters, others = same.shape[:2]
     same = same.astype(np.float32)
-    def earlier(n):
-        return np.tril(DECAY ** np.subtract.outer(np.arange(n), np.arange(n)).clip(0), -1).astype(np.float32)
-
     value = same
     for _ in range(ORDER - 1):
-        value = np.matmul(earlier(others), value.reshape(letters, others, -1))
-        value = (earlier(letters) @ value.reshape(letters, -1)).reshape(same.shape) * same
+        value = np.matmul(_earlier(others), value.reshape(letters, others, -1))
+        value = (_earlier(letters) @ value.reshape(letters, -1)).reshape(same.shape)
+        value *= same
     return value.sum((0, 1))
 
 
-_SELF: dict[str, float] = {}
-
-
-def _self_likeness(word: str) -> float:
-    """A word's kernel with itself depends on which of its letters are equal only."""
-    shape = "".join(map(chr, (word.index(c) + 65 for c in word)))
-    if shape not in _SELF:
-        codes = np.array([*map(ord, word)])
-        _SELF[shape] = max(float(_gapped((codes[:, None] == codes)[:, :, None, None])[0, 0]), 1e-9)
-    return _SELF[shape]
+def _earlier(places: int) -> np.ndarray:
+    """DECAY to the distance of each place to the ones before it."""
+    at = np.arange(places)
+    return np.tril(DECAY ** np.subtract.outer(at, at).clip(0), -1).astype(np.float32)
 
 
 class ToxicWords:
-    """The support vector machine: a weight for the likeness to each landmark."""
+    """The support vector machine. What it gives to the likeness to each
+    landmark is added up for every sequence of letters, so that scoring a word
+    takes its own sequences alone, however many landmarks there are."""
 
     def __init__(self, landmarks: list[str], words: list[str], toxic: np.ndarray):
-        self.landmarks, self.slope, self.offset = landmarks, 1.0, 0.0
-        values, vectors = np.linalg.eigh(likeness(landmarks, landmarks).astype(float))
+        self.slope, self.offset = 1.0, 0.0
+        alike = likeness(landmarks, landmarks).astype(float)
+        values, vectors = np.linalg.eigh(alike)
         whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
         weights, self.bias = _squared_hinge(likeness(words, landmarks) @ whiten, toxic)
-        self.weights = (whiten @ weights).astype(np.float32)
+        self.alphabet = np.unique([ord(letter) for mark in landmarks for letter in mark]).astype(np.uint32)
+        table = np.zeros((len(self.alphabet) + 1,) * ORDER)
+        for mark, weight in zip(landmarks, whiten @ weights, strict=True):
+            letters = _letters([mark], len(mark))
+            places, decay = _sequences(len(mark))
+            np.add.at(table, tuple(self._codes(letters)[places, 0]), decay * weight / np.sqrt(_with_themselves(letters)))
+        self.table = table.astype(np.float32)
+
+    def _codes(self, letters: np.ndarray) -> np.ndarray:
+        """The place of each letter in the landmarks' alphabet, from 1 on; 0 for others."""
+        at = np.searchsorted(self.alphabet, letters).clip(max=len(self.alphabet) - 1)
+        return np.where(self.alphabet[at] == letters, at + 1, 0)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The signed distance of each word; of a long word, that of its worst window."""
-        pieces, owner = [], []
+        by_length: dict[int, tuple[list[str], list[int]]] = {}
         for k, word in enumerate(words):
             word = word.strip(EDGES)
             for start in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2):
-                pieces.append(word[start:start + WINDOW])
-                owner.append(k)
-        out = np.full(len(words), -np.inf)
-        for start in range(0, len(pieces), 50_000):
-            some = slice(start, start + 50_000)
-            np.maximum.at(out, owner[some], likeness(pieces[some], self.landmarks) @ self.weights + self.bias)
+                piece = word[start:start + WINDOW]
+                some, owners = by_length.setdefault(len(piece), ([], []))
+                some.append(piece)
+                owners.append(k)
+        out = np.full(len(words), float(self.bias))
+        side = len(self.alphabet) + 1
+        for length, (pieces, owners) in by_length.items():
+            places, decay = _sequences(length)
+            for start in range(0, len(pieces), BATCH) if length >= ORDER else []:
+                letters = _letters(pieces[start:start + BATCH], length)
+                first, second, third = self._codes(letters)[places]
+                value = decay @ self.table.ravel()[(first * side + second) * side + third]
+                np.maximum.at(out, owners[start:start + BATCH], value / np.sqrt(_with_themselves(letters)) + self.bias)
         return out
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The largest margin among each text's words; without words, that of an empty one."""
-        remembered = _REMEMBERED.setdefault(self.weights.tobytes(), {"": float(self.bias)})
+        remembered = _REMEMBERED.setdefault(self.table.tobytes(), {"": float(self.bias)})
         if len(remembered) > REMEMBERED:
             remembered.clear()
             remembered[""] = float(self.bias)
@@ -144,7 +178,7 @@ def _squared_hinge(x: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tupl
 
 
 def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      toxic_col: str = "toxic", sample_docs: int = 8_000, landmarks: int = 32,
+                      toxic_col: str = "toxic", sample_docs: int = 8_000, landmarks: int = 64,
                       harmless: int = 6_000) -> ToxicWords | None:
     """Learn from up to ``sample_docs`` labelled documents, chosen by a hash of
     their id; None if there are no toxic or no other ones among them.
@@ -163,21 +197,28 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [sorted({word.strip(EDGES)[:WINDOW] for word in text_words(text)}) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "word": words}).explode("word").dropna()
+            yield batch[["toxic"]].assign(word=batch["text"].map(_spelled)).explode("word").dropna()
 
     bad, good = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    words = stored(sample.repartition(F.xxhash64("text")).mapInPandas(spell, "toxic boolean, word string")
-                   .where(F.length("word") >= ORDER).groupBy("word").agg(bad.alias("bad"), good.alias("good")), "word-counts")
-    telling = words.withColumn("evidence", _evidence(F.col("bad"), F.col("good"), sizes[True], sizes[False]))
-    insults = [r["word"] for r in telling.where("evidence > 22").orderBy(F.desc("evidence"), "word").limit(400).collect()]
-    if not insults:  # too few documents to be sure of any word
-        insults = [r["word"] for r in telling.where("good = 0").orderBy(F.desc("evidence"), "word").limit(5).collect()]
+    words = stored(sample.mapInPandas(spell, "toxic boolean, word string").groupBy("word")
+                   .agg(bad.alias("bad"), good.alias("good")), "word-counts")
+    telling = words.select("word", _evidence(F.col("bad"), F.col("good"), sizes[True], sizes[False]).alias("evidence"))
+    telling = telling.where("evidence > 8").orderBy(F.desc("evidence"), "word").limit(20_000).collect()
+    evidence = {row["word"]: row["evidence"] for row in telling}
+
+    def witness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The word of each toxic text that tells most. Copies of a text make all its words look telling, but only one counts."""
+        for batch in batches:
+            best = batch["text"].map(lambda text: max(((evidence.get(word, 0), word) for word in _spelled(text)), default=(0, "")))
+            yield pd.DataFrame({"word": [word for found, word in best if found]})
+
+    witnesses = sample.where("toxic").mapInPandas(witness, "word string").groupBy("word").count()
+    insults = [row["word"] for row in witnesses.where("count > 1").orderBy(F.desc("count"), "word").limit(1_000).collect()]
     clean = words.where("good > 0 and bad <= good")
     taught = [r["word"] for r in clean.orderBy(F.xxhash64("word")).limit(harmless).collect()]
     if not insults or not taught:
         return None
-    marks = _spread(insults, landmarks * 3 // 4)
+    marks = _spread(insults, landmarks // 2)
     marks += _spread(taught, landmarks - len(marks))
     machine = _machine(marks, insults, taught)
     for _ in range(2):  # learn from the harmless words that look most like insults, too
@@ -193,6 +234,11 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     return machine
 
 
+def _spelled(text: str) -> list[str]:
+    """The different words of a text as the machine sees them, without very short ones."""
+    return sorted({word for found in text_words(text) if len(word := found.strip(EDGES)[:WINDOW]) >= ORDER})
+
+
 def _evidence(bad, good, all_bad: int, all_good: int):
     """How surely a word comes more often in toxic documents: the G statistic, 0 if it doesn't."""
     share = all_bad / (all_bad + all_good)
