@@ -32,8 +32,12 @@ from tallyhouse.session import stored
 SPACE = "▁"
 #: A unit: spaces and the characters up to the next space. No piece joins two.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Different units that a worker remembers.
-REMEMBERED = 500_000
+#: Different units, and pairs of pieces, that a worker remembers.
+REMEMBERED, PAIRS = 250_000, 100_000
+#: Characters of a short unit.
+SHORT = 64
+#: Texts encoded at a time, so that a task holds few tokens.
+TEXTS = 1_000
 
 
 class Pieces:
@@ -52,20 +56,25 @@ class Pieces:
         content |= {piece: bytes([i]) for i, piece in enumerate(self.bytes)}
         self.content = [content.get(i, b"") for i in every]
         self.remembered: dict[str, list[int]] = {}
-        self.fit = lru_cache(1 << 19)(self._fit)
+        self.fit = lru_cache(PAIRS)(self._fit)
 
     def __reduce__(self):
         return _pieces_from, (self.strings, self.ids, self.scores, self.bytes, self.longest, self.content)
 
     def merge(self, text: str) -> list[str]:
         """What the merges make of a short text: the best-scored pair first, then the leftmost."""
+        score, none = self.scores.get, -np.inf
         parts = list(text)
-        while True:
-            pairs = [(-self.scores[pair], k) for k in range(len(parts) - 1) if (pair := parts[k] + parts[k + 1]) in self.scores]
-            if not pairs:
-                return parts
-            k = min(pairs)[1]
+        pairs = [score(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while pairs and (best := max(pairs)) > none:
+            k = pairs.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del pairs[k]
+            if k:
+                pairs[k - 1] = score(parts[k - 1] + parts[k], none)
+            if k < len(pairs):
+                pairs[k] = score(parts[k] + parts[k + 1], none)
+        return parts
 
     def _fit(self, left: str, right: str) -> bool:
         return self.merge(left + right) == ([left, right] if left else [right])
@@ -84,27 +93,19 @@ class Pieces:
         return first, last
 
     def unit(self, text: str) -> list[int]:
-        """The tokens of one unit, by trying the longest steps first. A
-        beginning of a text has one path only, so a place from which no step
-        leads on is never tried again."""
-        ids, fit, longest, size = self.ids, self.fit, self.longest, len(text)
-        parts, before, at, most, dead = [], "", 0, min(self.longest, len(text)), set()
-        while at < size:
-            for length in range(most, 0, -1):
-                piece = text[at:at + length]
-                if (piece in ids or length == 1) and at + length not in dead and fit(before, piece):
-                    parts.append(piece)
-                    before, at = piece, at + length
-                    most = min(longest, size - at)
-                    break
-            else:
-                dead.add(at)
-                most = len(parts.pop()) - 1
-                at -= most + 1
-                before = parts[-1] if parts else ""
+        """The tokens of one unit: by the merges themselves if it is short, as
+        their time grows with the square of its length, else by its path."""
+        if len(text) <= SHORT:
+            parts = self.merge(text)
+        else:
+            last, end, parts = self.path(text)[1], len(text), []
+            while end:
+                parts.append(last[end])
+                end -= len(last[end])
+            parts.reverse()
         out: list[int] = []
         for piece in parts:
-            out += [ids[piece]] if piece in ids else [self.bytes[byte] for byte in piece.encode()]
+            out += [self.ids[piece]] if piece in self.ids else [self.bytes[byte] for byte in piece.encode()]
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -148,7 +149,7 @@ def _pieces_from(*parts) -> Pieces:
     if key not in _SHARED:
         pieces = Pieces.__new__(Pieces)
         pieces.strings, pieces.ids, pieces.scores, pieces.bytes, pieces.longest, pieces.content = parts
-        pieces.remembered, pieces.fit = {}, lru_cache(1 << 19)(pieces._fit)
+        pieces.remembered, pieces.fit = {}, lru_cache(PAIRS)(pieces._fit)
         _SHARED[key] = pieces
     return _SHARED[key]
 
@@ -177,8 +178,10 @@ def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_c
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [np.array(pieces.encode_text(text.as_py()), np.int32) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.list_(pa.int32()))], ["row", "tokens"])
+            for start in range(0, len(batch), TEXTS):
+                some = batch.slice(start, TEXTS)
+                tokens = [np.array(pieces.encode_text(text.as_py()), np.int32) for text in some.column(1)]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(tokens, pa.list_(pa.int32()))], ["row", "tokens"])
 
     kind = rows.schema["row"].dataType.simpleString()
     short = rows.where(~long).mapInArrow(whole, f"row {kind}, tokens array<int>")
