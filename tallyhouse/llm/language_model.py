@@ -29,6 +29,8 @@ from tallyhouse.session import stored
 BEGIN, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Ratios of probabilities are binned by this part of an octave to learn the weights.
 BINS_AN_OCTAVE = 8
+#: Texts whose words are held at a time.
+TEXTS = 250
 #: One block in so many is held out to learn the weights.
 HELD_OUT = 10
 
@@ -83,22 +85,10 @@ class _Block:
     """The tokens of a block of texts, each text led by BEGIN and closed by END."""
 
     def __init__(self, group: pd.DataFrame):
-        words: list[bytes] = []
-        lengths = []
-        for text in group["text"]:
-            found = text.lower().split()
-            lengths.append(len(found) + 2)
-            words += found
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        del words
-        known = np.array([xxhash.xxh64_intdigest(word.as_py()) for word in coded.dictionary], np.uint64)
-        ends = np.cumsum(lengths)
-        marks = np.full(int(ends[-1]) if len(ends) else 0, END)
-        self.starts = ends - lengths
-        marks[self.starts] = BEGIN
-        inside = np.ones(len(marks), bool)
-        inside[self.starts] = inside[ends - 1] = False
-        marks[inside] = known[coded.indices.to_numpy()] if len(known) else []
+        parts = [_marks(group["text"].iloc[start:start + TEXTS]) for start in range(0, len(group), TEXTS)]
+        marks, lengths = (np.concatenate(some) for some in zip(*parts, strict=True))
+        del parts
+        self.starts = np.cumsum(lengths) - lengths
         self.is_token = np.ones(len(marks), bool)
         self.is_token[self.starts] = False
         pairs = np.empty_like(marks)
@@ -115,6 +105,25 @@ class _Block:
         return np.bincount(self.at[size][learn], minlength=len(self.keys[size]))
 
 
+def _marks(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens of some texts, and how many each text has."""
+    words: list[bytes] = []
+    lengths = []
+    for text in texts:
+        found = text.lower().split()
+        lengths.append(len(found) + 2)
+        words += found
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    known = np.array([xxhash.xxh64_intdigest(word.as_py()) for word in coded.dictionary], np.uint64)
+    ends = np.cumsum(lengths)
+    marks, inside = np.full(ends[-1], END), np.ones(ends[-1], bool)
+    marks[ends - lengths] = BEGIN
+    inside[ends - lengths] = inside[ends - 1] = False
+    if words:
+        marks[inside] = known[coded.indices.to_numpy()]
+    return marks, np.array(lengths)
+
+
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One well-spread key for each pair of keys."""
     key = first * np.uint64(0xBF58476D1CE4E5B9) + second
