@@ -26,7 +26,7 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: floa
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, source_col: str = "source", block_rows: int = 16,
-                cycle: int = 1000, piece_rows: int = 100_000, position_col: str = "mix_position") -> DataFrame:
+                cycle: int = 1000, piece_rows: int = 10_000, position_col: str = "mix_position") -> DataFrame:
     """``docs`` with ``position_col``: sorted by it, sources interleave in
     their target weights.
 
