@@ -112,10 +112,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, subtrie_rows: int = 20
                        .select("fingerprint", "mask", "shared", "size"), "subtries")
         found = _join_subtries(sized.where(F.col("size") <= subtrie_rows), max_bits, subtrie_rows)
         links = found if links is None else links.unionByName(found)
-        rows = sized.where(F.col("size") > subtrie_rows).select("fingerprint", "mask")
+        rows = sized.where(F.col("size") > subtrie_rows).select("fingerprint", "mask").distinct()
         if rows.isEmpty():
             return links
-        masks = [finer for mask in masks for finer in _finer(mask, max_bits + 1)]
+        masks = list(dict.fromkeys(finer for mask in masks for finer in _finer(mask, max_bits + 1)))
 
 
 def _finer(mask: int, parts: int) -> list[int]:

@@ -125,11 +125,13 @@ class ToxicWords:
         by_length: dict[int, tuple[list[str], list[int]]] = {}
         for k, word in enumerate(words):
             word = word.strip(EDGES)
-            for start in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2):
-                piece = word[start:start + WINDOW]
-                some, owners = by_length.setdefault(len(piece), ([], []))
-                some.append(piece)
-                owners.append(k)
+            # A word with signs inserted is also looked at without them.
+            for form in (word,) if word.isalnum() else (word, "".join(filter(str.isalnum, word))):
+                for start in range(0, max(1, len(form) - WINDOW // 2), WINDOW // 2):
+                    piece = form[start:start + WINDOW]
+                    some, owners = by_length.setdefault(len(piece), ([], []))
+                    some.append(piece)
+                    owners.append(k)
         out = np.full(len(words), float(self.bias))
         side = len(self.alphabet) + 1
         for length, (pieces, owners) in by_length.items():
