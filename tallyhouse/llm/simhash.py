@@ -107,12 +107,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, subtrie_rows: int = 20
             F.lit(_signed(mask)), F.array(*[F.lit(_signed(part)) for part in _finer(mask, max_bits + 1)]))])
         keyed = rows.select("fingerprint", F.explode(cut[F.col("mask")]).alias("mask")).withColumn(
             "shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        if links is not None:  # parts cut in another order can meet in the same mask
+            keyed = keyed.distinct()
         sizes = keyed.groupBy(F.col("mask").alias("m"), F.col("shared").alias("s")).agg(F.count("*").alias("size"))
         sized = stored(keyed.join(sizes.where("size > 1"), (F.col("mask") == F.col("m")) & (F.col("shared") == F.col("s")))
                        .select("fingerprint", "mask", "shared", "size"), "subtries")
         found = _join_subtries(sized.where(F.col("size") <= subtrie_rows), max_bits, subtrie_rows)
         links = found if links is None else links.unionByName(found)
-        rows = sized.where(F.col("size") > subtrie_rows).select("fingerprint", "mask").distinct()
+        rows = sized.where(F.col("size") > subtrie_rows).select("fingerprint", "mask")
         if rows.isEmpty():
             return links
         masks = list(dict.fromkeys(finer for mask in masks for finer in _finer(mask, max_bits + 1)))
