@@ -190,10 +190,16 @@ class _Index:
     def _nearest(self, query, vector, bound, distances, leaves, ids, vectors, count):
         order, seen = np.argsort(distances, kind="stable"), 0
         found, scores, own = np.empty(0, ids.dtype), np.empty(0), float(vector @ vector)
-        take = 4
+        take, slack = 4, 1e-9 * np.sqrt(self.longest * own)
         while seen < len(order) and not self.stops(distances[order[seen]], bound):
             some = np.concatenate([leaves[k] for k in order[seen:seen + take]])
             some = some[ids[some] != query]
+            # A fast product, whose last digits depend on the batch, leaves out what is clearly too far.
+            rough = vectors[some] @ vector
+            least = scores[-1] if len(scores) == count else -np.inf
+            if len(rough) > count:
+                least = max(least, np.partition(rough, -count)[-count])
+            some = some[rough >= least - slack]
             found = np.concatenate([found, ids[some]])
             scores = np.concatenate([scores, (vectors[some] * vector).sum(1)])
             best = np.lexsort((found, -scores))[:count]
