@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import stored
+
 #: Elements whose content is never text of the page.
 UNSEEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
 #: Tags that begin or end a line.
@@ -47,6 +49,7 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str = "page_id", url_col: st
     compared by a 64-bit hash within their host. Other columns are not read.
     """
     page = pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), html_lines(F.col(html_col)).alias("lines"))
+    page = stored(page, "page-lines")  # so that pages are parsed once
     hashed = page.select("id", "host", F.transform("lines", lambda line: F.xxhash64(line)).alias("marks"))
     totals = hashed.groupBy("host").agg(F.count_distinct(F.struct("id")).alias("pages"))
     marks = hashed.select("id", "host", F.explode("marks").alias("mark")).distinct()
