@@ -19,8 +19,8 @@ from tallyhouse.plans import loads as L
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
-from tallyhouse.schemas import RAW_TABLES, read_raw
-from tallyhouse.session import resolve_as_of
+from tallyhouse.schemas import GOLD_TABLES, RAW_TABLES, read_raw
+from tallyhouse.session import resolve_as_of, stored
 from tallyhouse.sources.store import TableStore
 
 
@@ -34,23 +34,39 @@ def silver_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, Da
     return S.build_silver(raw_tables(spark, raw_dir), resolve_as_of(spark, as_of))
 
 
-# Gold tables materialised in this process, per (session, raw folder, clock).
+# Gold tables stored in this process, per session, raw folder, clock and state of the raw files.
 _GOLD: dict[tuple, dict[str, DataFrame]] = {}
 
 
-def gold_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataFrame]:
-    """The star schema over ``raw_dir``, built once per session and clock:
-    both dimensions and the fact are checkpointed on first use and later jobs
-    read them back. Call ``forget`` after the raw tables change."""
+def _raw_state(spark: SparkSession, raw_dir: str) -> tuple:
+    """Size and time of the raw tables' files: changes when a table is replaced or added to."""
+    hadoop, state = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []
+    for table in RAW_TABLES:
+        path = hadoop(f"{raw_dir.rstrip('/')}/{table.name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        state.append((files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()))
+    return tuple(state)
+
+
+def dimensions(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataFrame]:
+    """The star schema over ``raw_dir`` with both dimensions stored and the
+    fact not yet built. They are reused until the clock or a raw file changes."""
     clock = resolve_as_of(spark, as_of)
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), clock)
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), clock, _raw_state(spark, raw_dir))
     if key not in _GOLD:
-        g = G.build_gold(silver_tables(spark, raw_dir, clock))
-        g["fact_sales"] = G.checkpoint_df(g["fact_sales"])
-        _GOLD[key] = g
+        _GOLD[key] = G.build_gold(silver_tables(spark, raw_dir, clock), lambda name, df: stored(df, name))
     return _GOLD[key]
 
 
+def gold_tables(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataFrame]:
+    """The star schema over ``raw_dir``, each table stored as Parquet on first
+    use, so later jobs read only the columns they need."""
+    star = dimensions(spark, raw_dir, as_of)
+    if "stored" not in star:
+        star["fact_sales"], star["stored"] = stored(star["fact_sales"], "fact_sales"), True
+    return {name: star[name] for name in GOLD_TABLES}
+
+
 def forget() -> None:
     """Drop the reused gold tables, so the next job rebuilds them."""
     _GOLD.clear()
@@ -96,12 +112,12 @@ def silver_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer dimension with ERP birth date, gender and country and a dense key."""
-    return gold_tables(spark, raw_dir)["dim_customers"]
+    return dimensions(spark, raw_dir)["dim_customers"]
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Product dimension of current versions with category and a dense key."""
-    return gold_tables(spark, raw_dir)["dim_products"]
+    return dimensions(spark, raw_dir)["dim_products"]
 
 
 def dim_products_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,22 +1,11 @@
-"""Joins between sources: left lookups on normalised keys, with a size check
-before anything is broadcast."""
+"""Joins between sources: left lookups on normalised keys. The planner and
+adaptive execution choose what to broadcast by its size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A right-hand side with at most this many rows is broadcast to every task
-# instead of shuffling both sides. A two-column key map of this size is a few
-# hundred megabytes at most.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Counting stops reading
-    once the limit is passed."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
            *, how: str = "left", broadcast: bool | None = None) -> DataFrame:
@@ -31,11 +20,3 @@ def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Colum
     """
     r = F.broadcast(right) if broadcast else right
     return left.join(r, left_key == right_key, how)
-
-
-def size_checked_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                        *, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` that broadcasts ``right`` only after counting it; a larger
-    right side takes a shuffle join with adaptive skew splitting."""
-    return lookup(left, right, left_key, right_key, how=how,
-                  broadcast=fits_broadcast(right, max_rows))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.integrate import fits_broadcast
 from tallyhouse.session import checkpoint_dir
 
 
@@ -164,7 +163,7 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in parts],
                             F.coalesce(F.sum("__bn").over(lower), F.lit(0)).alias("__offset"))
     # Without groups there is one offset row per bucket: bounded by construction.
-    offsets = F.broadcast(offsets) if not groups or fits_broadcast(offsets) else offsets
+    offsets = offsets if groups else F.broadcast(offsets)
     # Distinct values are one row each, so the rows before a value are exactly
     # the smaller values of its piece.
     inside = Window.partitionBy(*parts).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
@@ -172,7 +171,6 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     below = _materialise(within.join(offsets, _null_safe(parts, "__o_"), "inner").select(
         *[F.col(c).alias(f"__b_{c}") for c in [*groups, key]],
         (F.col("__offset") + F.col("__in")).cast(T.LongType()).alias(name)))
-    below = F.broadcast(below) if fits_broadcast(below) else below
     out = keyed.join(below, _null_safe([*groups, key], "__b_"), "inner")
     return out.select(*[F.col(c) for c in df.columns], name)
 

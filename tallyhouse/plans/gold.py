@@ -1,9 +1,9 @@
 """Star schema (gold): customer and product dimensions and the sales fact.
 
-The dimensions are small next to the fact. They are materialised once (a
-lineage cut), counted, and then broadcast into the fact's lookups when their
-key maps fit; otherwise the fact takes shuffle joins, where adaptive execution
-splits a hot product or customer key across tasks.
+The dimensions are small next to the fact. They are stored once as Parquet, so
+the planner knows their size in bytes and broadcasts their key maps into the
+fact's lookups when they fit; otherwise the fact takes shuffle joins, where
+adaptive execution splits a hot product or customer key across tasks.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import norm_key
-from tallyhouse.operators.integrate import lookup, size_checked_lookup
+from tallyhouse.operators.integrate import lookup
 from tallyhouse.operators.windows import dense_key, tie_order
 from tallyhouse.plans.silver import CRM_UNKNOWN, ERP_UNKNOWN, silver_ctes
-from tallyhouse.session import checkpoint_dir
+from tallyhouse.session import stored
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "gender",
                         "country", "marital_status", "birthdate", "create_date"]
@@ -29,9 +29,8 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 
 
 def checkpoint_df(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` as Parquet in the shared checkpoint folder and cut its lineage."""
+    return stored(df, "gold")
 
 
 def resolved_gender(crm, erp) -> F.Column:
@@ -77,7 +76,7 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
     (ignoring case and trailing spaces). The category list is tiny and
     counted before it is broadcast."""
     c = categories.select(F.col("id").alias("__c_id"), "cat", "subcat", "maintenance")
-    return size_checked_lookup(products, c, norm_key("cat_id"), norm_key("__c_id"))
+    return lookup(products, c, norm_key("cat_id"), norm_key("__c_id"))
 
 
 def _product_rows(j: DataFrame) -> DataFrame:
@@ -120,8 +119,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     left joins do; unmatched lines keep NULL keys."""
     pk = products.select(F.col("product_number").alias("__pn"), "product_key")
     ck = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
-    j = size_checked_lookup(sales, pk, norm_key("sls_prd_key"), norm_key("__pn"))
-    j = size_checked_lookup(j, ck, F.col("sls_cust_id"), F.col("__cid"))
+    j = lookup(sales, pk, norm_key("sls_prd_key"), norm_key("__pn"))
+    j = lookup(j, ck, F.col("sls_cust_id"), F.col("__cid"))
     return j.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

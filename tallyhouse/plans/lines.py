@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.text import norm_key
-from tallyhouse.operators.integrate import fits_broadcast
 from tallyhouse.plans.reports import with_product
 from tallyhouse.plans.silver import silver_ctes
 from tallyhouse.schemas import CRM_SALES_DETAILS
@@ -31,7 +30,7 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     s = sales.withColumn("__sk", norm_key("sls_prd_key"))
     cond = ((F.col("__sk") == F.col("__k")) & (F.col("__start") <= F.col("sls_order_dt"))
             & (F.col("__end").isNull() | (F.col("sls_order_dt") <= F.col("__end"))))
-    j = s.join(F.broadcast(v) if fits_broadcast(v) else v, cond, "left")
+    j = s.join(v, cond, "left")
     return j.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),

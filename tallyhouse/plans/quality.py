@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import bound_date, yyyymmdd_to_date
 from tallyhouse.functions.text import decode, norm_key, remove_chars, trim_spaces
-from tallyhouse.operators.integrate import fits_broadcast
 from tallyhouse.plans.gold import customers_enriched, gold_ctes, resolved_gender
 from tallyhouse.plans.silver import CLOCK_SQL, COUNTRY, ERP_UNKNOWN, silver_ctes
 from tallyhouse.schemas import RAW_TABLES
@@ -81,7 +80,6 @@ def relationship_specs(silver: dict[str, DataFrame], gold: dict[str, DataFrame])
 def _with_matches(left: DataFrame, lkey: Column, right: DataFrame, rkey: Column) -> DataFrame:
     rk = right.where(rkey.isNotNull()).groupBy(rkey.alias("__rk")).agg(
         F.count(F.lit(1)).alias("__matches"))
-    rk = F.broadcast(rk) if fits_broadcast(rk) else rk
     lk = left.withColumn("__lk", lkey)
     return lk.join(rk, F.col("__lk") == F.col("__rk"), "left")
 

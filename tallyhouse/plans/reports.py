@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, months_between_months
-from tallyhouse.operators.integrate import fits_broadcast, size_checked_lookup
+from tallyhouse.operators.integrate import lookup
 from tallyhouse.operators.windows import count_strictly_below
 from tallyhouse.plans.gold import checkpoint_df, gold_ctes
 from tallyhouse.plans.silver import CLOCK_SQL
@@ -31,13 +31,13 @@ def _sum(c: str) -> F.Column:
 def with_customer(fact: DataFrame, dim_customers: DataFrame, cols: list[str]) -> DataFrame:
     """Attach customer attributes by the unique ``customer_key``."""
     d = dim_customers.select(F.col("customer_key").alias("__ck"), *cols)
-    return size_checked_lookup(fact, d, F.col("customer_key"), F.col("__ck")).drop("__ck")
+    return lookup(fact, d, F.col("customer_key"), F.col("__ck")).drop("__ck")
 
 
 def with_product(fact: DataFrame, dim_products: DataFrame, cols: list[str]) -> DataFrame:
     """Attach product attributes by the unique ``product_key``."""
     d = dim_products.select(F.col("product_key").alias("__pk"), *cols)
-    return size_checked_lookup(fact, d, F.col("product_key"), F.col("__pk")).drop("__pk")
+    return lookup(fact, d, F.col("product_key"), F.col("__pk")).drop("__pk")
 
 
 def round_half_away(num: F.Column, den: F.Column) -> F.Column:
@@ -265,7 +265,7 @@ def rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     ranked = ranked.withColumn(name, (F.col("__above") + 1).cast("int")).drop("__above")
     sizes = present.groupBy(F.col(group).alias("__g")).agg(F.count(F.lit(1)).alias("__n"))
     missing = df.where(F.col(value).isNull())
-    last = missing.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes,
+    last = missing.join(sizes,
                         F.col(group).eqNullSafe(F.col("__g")), "left")
     last = last.withColumn(name, (F.coalesce(F.col("__n"), F.lit(0)) + 1).cast("int"))
     return ranked.unionByName(last.drop("__g", "__n"))
