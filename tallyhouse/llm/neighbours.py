@@ -13,7 +13,8 @@ The largest inner product becomes the smallest distance by one more component
 that gives all vectors the same length. A kd-tree over the projections, fitted
 on a bounded sample, deals every vector to a cell; within a cell a task builds
 its own kd-tree. Queries first search their own cell, and then, with the
-distance found there, the cells that the test doesn't rule out.
+distance found there, the other cells that the test doesn't rule out. A task
+verifies one leaf for many queries by one matrix product.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tallyhouse.session import stored
 
 #: Points in a leaf of a task's kd-tree.
 LEAF = 64
+#: Queries that a task searches together.
+TOGETHER = 128
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -42,8 +45,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     Both tables have ``id_col`` and ``vector_col``. A row is never its own
     neighbour: ids that equal the query's are left out. Vectors that are NULL,
     empty, zero, or hold a NULL or non-finite component take no part, nor do
-    those with a NULL id or with another length than most. Repeated rows count
-    as often as they occur. ``confidence`` is the probability at which the
+    those with a NULL id or with another length than most. Repeated rows of
+    ``vectors`` count as often as they occur; of queries with the same id, the
+    smallest vector asks. ``confidence`` is the probability at which the
     search stops. ``sample_rows`` bounds the sample that the cells are fitted
     on; every vector is indexed. Other columns are not read.
     """
@@ -51,7 +55,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     lengths = base.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).limit(1).collect()
     length = lengths[0]["n"] if lengths else 1
     base = base.where(F.size("vector") == length)
-    asked = _usable(queries, id_col, vector_col).where(F.size("vector") == length)
+    asked = (_usable(queries, id_col, vector_col).where(F.size("vector") == length)
+             .groupBy("id").agg(F.min("vector").alias("vector")))
     rows, longest = base.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     sample = base.orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").toPandas()["vector"]
     index = _Index.fit(np.array(sample.to_list(), float).reshape(-1, length), float(longest or 0),
@@ -68,37 +73,41 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     split = F.create_map(*[F.lit(x) for item in (parts or {0: 1}).items() for x in item])
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), split[F.col("cell")]))
 
-    def route(near: bool):
-        """Send each query to its own cell, or to every other part that may hold a nearer vector."""
-        def run(batches):
-            for batch in batches:
-                if not len(batch):
-                    continue
-                points = index.project(np.stack(batch["vector"]), stored_side=False)
-                if near:
-                    yield batch.assign(cell=index.cell(points, [*parts]), part=0, bound=np.inf)
-                    continue
-                which, cells = np.nonzero(~index.stops(index.cell_distances(points), batch["bound"].to_numpy()[:, None]))
-                pairs = [(i, cell, part) for i, cell in zip(which, cells, strict=True) for part in range(parts.get(cell, 0))]
-                at = np.array(pairs, np.int64).reshape(-1, 3)
-                yield batch.iloc[at[:, 0]].assign(cell=at[:, 1], part=at[:, 2])
-        return run
+    def to_own_cell(batches):
+        for batch in batches:
+            cells = index.cell(index.project(np.stack(batch["vector"]), stored_side=False), [*parts]) if len(batch) else []
+            yield batch.assign(cell=np.asarray(cells, np.int64), part=0, bound=np.inf)
+
+    def to_other_parts(batches):
+        """Send each query to every other part that may hold a nearer vector."""
+        for batch in batches:
+            if not len(batch):
+                continue
+            away = index.cell_distances(index.project(np.stack(batch["vector"]), stored_side=False))
+            which, cells = np.nonzero(~index.stops(away, batch["bound"].to_numpy()[:, None]))
+            own = batch["cell"].to_numpy()
+            pairs = [(i, cell, part) for i, cell in zip(which, cells, strict=True)
+                     for part in range(int(cell == own[i]), parts.get(cell, 0))]
+            at = np.array(pairs, np.int64).reshape(-1, 3)
+            yield batch.iloc[at[:, 0]].assign(cell=at[:, 1], part=at[:, 2])
 
     def search(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         return index.search(held, asking, count)
 
     def searched(sent: DataFrame) -> DataFrame:
-        found = f"query_id {base.schema['id'].dataType.simpleString()}, id {base.schema['id'].dataType.simpleString()}, score double, bound double"
-        return placed.groupBy("cell", "part").cogroup(sent.groupBy("cell", "part")).applyInPandas(search, found)
-
-    fields = _fields(base)
-    first = searched(asked.mapInPandas(route(True), f"{fields}, cell long, part long, bound double"))
-    bounds = first.groupBy(F.col("query_id").alias("of")).agg(F.max("bound").alias("bound"))
+        kind = base.schema["id"].dataType.simpleString()
+        return placed.groupBy("cell", "part").cogroup(sent.groupBy("cell", "part")).applyInPandas(
+            search, f"query_id {kind}, id {kind}, score double, bound double")
+
+    sent = f"{_fields(base)}, cell long, part long, bound double"
+    asked = stored(asked.mapInPandas(to_own_cell, sent), "queries")
+    first = stored(searched(asked), "own-cell")
+    bounds = first.groupBy(F.col("query_id").alias("of")).agg(F.max("bound").alias("found"))
     bounded = asked.join(bounds, F.col("id") == F.col("of"), "left").select(
-        "id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound"))
-    sent = stored(bounded, "bounded-queries").mapInPandas(route(False), f"{fields}, bound double, cell long, part long")
+        "id", "vector", "cell", "part", F.coalesce("found", "bound").alias("bound"))
+    others = searched(bounded.mapInPandas(to_other_parts, sent))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (searched(sent).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return (first.unionByName(others).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
@@ -180,35 +189,50 @@ class _Index:
             leaves = _leaves(points)
             low = np.array([points[leaf].min(0) for leaf in leaves])
             high = np.array([points[leaf].max(0) for leaf in leaves])
-            asked = np.stack(asking["vector"])
-            away = _box_distances(self.project(asked, stored_side=False), low, high)
-            for query, vector, bound, distances in zip(asking["id"], asked, asking["bound"], away, strict=True):
-                out.append(self._nearest(query, vector, bound, distances, leaves, ids, vectors, count))
+            ends = np.cumsum([len(leaf) for leaf in leaves])
+            places = [slice(end - len(leaf), end) for leaf, end in zip(leaves, ends, strict=True)]
+            order = np.concatenate(leaves)  # so that each leaf is one stretch of rows
+            ids, vectors = ids[order], vectors[order]
+            for start in range(0, len(asking), TOGETHER):
+                some = asking.iloc[start:start + TOGETHER]
+                asked = np.stack(some["vector"])
+                away = _box_distances(self.project(asked, stored_side=False), low, high)
+                out += self._nearest(some["id"].to_numpy(), asked, some["bound"].to_numpy(), away, places, ids, vectors, count)
         columns = ["query_id", "id", "score", "bound"]
-        return pd.concat(out) if out else pd.DataFrame({c: [] for c in columns})
-
-    def _nearest(self, query, vector, bound, distances, leaves, ids, vectors, count):
-        order, seen = np.argsort(distances, kind="stable"), 0
-        found, scores, own = np.empty(0, ids.dtype), np.empty(0), float(vector @ vector)
-        take, slack = 4, 1e-9 * np.sqrt(self.longest * own)
-        while seen < len(order) and not self.stops(distances[order[seen]], bound):
-            some = np.concatenate([leaves[k] for k in order[seen:seen + take]])
-            some = some[ids[some] != query]
-            # A fast product, whose last digits depend on the batch, leaves out what is clearly too far.
-            rough = vectors[some] @ vector
-            least = scores[-1] if len(scores) == count else -np.inf
-            if len(rough) > count:
-                least = max(least, np.partition(rough, -count)[-count])
-            some = some[rough >= least - slack]
-            found = np.concatenate([found, ids[some]])
-            scores = np.concatenate([scores, (vectors[some] * vector).sum(1)])
-            best = np.lexsort((found, -scores))[:count]
-            found, scores = found[best], scores[best]
-            if len(scores) == count:
-                bound = min(bound, max(0.0, self.longest + own - 2 * scores[-1]))
-            seen, take = seen + take, 2 * take
-        full = len(scores) == count
-        return pd.DataFrame({"query_id": query, "id": found, "score": scores, "bound": bound if full else np.inf})
+        return pd.DataFrame({c: np.concatenate(rows) for c, rows in zip(columns, zip(*out), strict=False)}, columns=columns)
+
+    def _nearest(self, queries, asked, bound, away, places, ids, vectors, count):
+        """Verify leaves in the order of each query's projected distance until the test holds."""
+        order = np.argsort(away, axis=1, kind="stable")
+        own = (asked ** 2).sum(1)
+        products = np.full((len(asked), len(ids)), -np.inf)
+        same = np.nonzero(queries[:, None] == ids)
+        least = (self.longest + own - bound) / 2  # what a vector within the bound reaches
+        seen, take = 0, 4
+        while seen < len(places):
+            leaves = order[:, seen:seen + take]
+            going = ~self.stops(np.take_along_axis(away, leaves, 1), bound[:, None])
+            if not going.any():
+                break
+            wanted = np.zeros(away.shape, bool)
+            np.put_along_axis(wanted, leaves, going, 1)
+            for leaf in np.flatnonzero(wanted.any(0)):
+                who = np.flatnonzero(wanted[:, leaf])
+                products[who, places[leaf]] = asked[who] @ vectors[places[leaf]].T
+            products[same] = -np.inf
+            if len(ids) >= count:
+                open_ = np.flatnonzero(going.any(1))
+                least[open_] = np.maximum(least[open_], np.partition(products[open_], -count, axis=1)[:, -count])
+                bound = np.minimum(bound, np.maximum(0.0, self.longest + own - 2 * least))
+            seen, take = seen + take, 4 * take
+        # The last digits of a matrix product depend on its shape, so what may be among the nearest is computed anew.
+        slack = 1e-9 * np.sqrt(self.longest * own)
+        near = (products >= (least - slack)[:, None]) & (products > -np.inf)
+        for i in np.flatnonzero(near.any(1)):
+            some = np.flatnonzero(near[i])
+            scores = (vectors[some] * asked[i]).sum(1)
+            best = np.lexsort((ids[some], -scores))[:count]
+            yield np.full(len(best), queries[i]), ids[some[best]], scores[best], np.full(len(best), bound[i])
 
 
 def _leaves(points: np.ndarray) -> list[np.ndarray]:

@@ -124,4 +124,5 @@ def test_neighbours_reach_brute_force(spark):
         assert found == sorted(found, key=lambda x: (-x[1], x[0]))
     assert hits >= 0.95 * 20 * len(got)
     few = table.where("vec_id in (0, 20, 40)")
+    assert nearest_neighbours(few, few.union(few)).count() == 6  # a repeated query asks once
     assert nearest_neighbours(few, few).count() == 6 and nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
