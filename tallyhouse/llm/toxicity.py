@@ -29,6 +29,7 @@ ORDER, DECAY = 3, 0.7  # letters in a sequence, and its weight for each place th
 WINDOW = 20  # longer words are looked at in overlapping windows
 BATCH = 256  # words compared at a time
 REMEMBERED = 700_000  # words whose scores a worker remembers
+TEXTS = 500  # texts whose words a worker holds at a time
 EDGES = ".,;:!?\"'()[]{}<>«»“”„’…-*_"
 SPELLED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")  # a word written letter by letter
 
@@ -145,14 +146,20 @@ class ToxicWords:
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The largest margin among each text's words; without words, that of an empty one."""
-        remembered = _REMEMBERED.setdefault(self.table.tobytes(), {"": float(self.bias)})
-        if len(remembered) > REMEMBERED:
-            remembered.clear()
+        key = self.table.tobytes()
+        if key not in _REMEMBERED:
+            _REMEMBERED.clear()  # a worker outlives the machines of earlier jobs
+        remembered = _REMEMBERED.setdefault(key, {})
+        out = np.empty(len(texts))
+        for start in range(0, len(texts), TEXTS):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
             remembered[""] = float(self.bias)
-        held = [text_words(text) or {""} for text in texts]
-        new = list(set().union(*held) - remembered.keys()) if held else []
-        remembered.update(zip(new, self.margins(new).tolist(), strict=True))
-        return np.array([max(map(remembered.__getitem__, words)) for words in held], float)
+            held = [text_words(text) or {""} for text in texts[start:start + TEXTS]]
+            new = list(set().union(*held) - remembered.keys())
+            remembered.update(zip(new, self.margins(new).tolist(), strict=True))
+            out[start:start + TEXTS] = [max(map(remembered.__getitem__, words)) for words in held]
+        return out
 
     def probability(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -50, 50)))
@@ -283,8 +290,8 @@ def _margins(rows: DataFrame, machine: ToxicWords, kind: str, name: str) -> Data
     """(``name``, margin) of every row of (``name``, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
+            for start in range(0, len(batch), TEXTS):
+                some = batch.slice(start, TEXTS)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(machine.worst(some.column(1).to_pylist()))], [name, "margin"])
 
     return rows.select(name, "text").mapInArrow(run, f"{kind}, margin double")
