@@ -27,7 +27,8 @@ from tallyhouse.session import stored
 
 ORDER, DECAY = 3, 0.7  # letters in a sequence, and its weight for each place that it spans
 WINDOW = 20  # longer words are looked at in overlapping windows
-BATCH = 256  # words compared at a time
+BATCH = 256  # words scored at a time
+PAIRS = 4_000_000  # pairs of letters compared at a time
 REMEMBERED = 700_000  # words whose scores a worker remembers
 TEXTS = 500  # texts whose words a worker holds at a time
 EDGES = ".,;:!?\"'()[]{}<>«»“”„’…-*_"
@@ -50,8 +51,9 @@ def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
     for k, word in enumerate(words):
         by_length.setdefault(len(word), []).append(k)
     for length, at in by_length.items():
-        for start in range(0, len(at), BATCH) if length >= ORDER else []:
-            some = at[start:start + BATCH]
+        together = max(1, PAIRS // max(1, length * longest * len(landmarks)))
+        for start in range(0, len(at), together) if length >= ORDER else []:
+            some = at[start:start + together]
             letters = _letters([words[k] for k in some], length)
             value = _gapped(letters[:, None, :, None] == marks[None, :, None, :])
             out[some] = value / np.sqrt(_with_themselves(letters)[:, None] * own)
