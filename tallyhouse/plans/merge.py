@@ -7,7 +7,8 @@ rows under the same rule as the cleaned build, and writes just those buckets
 in one job; untouched buckets keep their files. All touched buckets are
 committed with one catalog append, so readers see the whole merge or none of
 it. Each stored row keeps its raw values next to the cleaned ones, so later
-merges compare raw to raw. Merging the same batch again yields the same rows.
+merges compare raw to raw. A stored row stays as it is, load date included,
+until a newer version wins; a batch in which none does writes nothing.
 """
 
 from __future__ import annotations
@@ -91,19 +92,31 @@ def stored_form(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
 def merge_customers(table: BucketedTable, batch: DataFrame, as_of: dt.datetime, run_id: str) -> int:
     """Merge raw customer rows into the stored table by ``cst_id``: an
     arriving version replaces the stored one only if it wins under the
-    cleaned build's rule. Returns the rows written."""
+    cleaned build's rule. Only buckets with a new winner are written. Returns
+    the rows written."""
     keyed = batch.select(*RAW_CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull())
     touched = sorted(r["b"] for r in keyed.select(bucket_of(F.col("cst_id"), table.buckets)
                                                   .alias("b")).distinct().collect())
     if not touched:
         return 0
     stored = table.read(set(touched))
-    candidates = keyed
+    changes = customer_winners(keyed)
     if stored is not None:
         previous = stored.select(*[F.col(RAW_PREFIX + c).alias(c) for c in RAW_CUSTOMER_COLUMNS])
-        candidates = previous.unionByName(keyed)
-    rows = stored_form(customer_winners(candidates), as_of)
-    return table.replace_buckets(rows, touched, run_id)
+        changes = customer_winners(previous.unionByName(keyed)).subtract(previous)
+    changes = changes.persist()
+    try:
+        changed = sorted(r["b"] for r in changes.select(bucket_of(F.col("cst_id"), table.buckets)
+                                                        .alias("b")).distinct().collect())
+        if not changed:
+            return 0
+        rows = stored_form(changes, as_of)
+        kept = table.read(set(changed))
+        if kept is not None:
+            rows = kept.join(changes.select("cst_id"), "cst_id", "left_anti").select(rows.columns).unionByName(rows)
+        return table.replace_buckets(rows, changed, run_id)
+    finally:
+        changes.unpersist()
 
 
 def read_customers(table: BucketedTable) -> DataFrame | None:
