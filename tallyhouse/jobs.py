@@ -358,10 +358,13 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Declare the raw tables with their widths, and report how many stored
-    values in each width-limited column exceed its width."""
-    L.declare_raw_tables(spark, _fresh_root(spark, "declared"))
-    return L.width_report(raw_tables(spark, raw_dir))
+    """Declare the tables of all layers, store the raw rows that keep to the
+    declared widths and the others as rejects, and report how many values in
+    each width-limited column exceed its width."""
+    root, raw = _fresh_root(spark, "declared"), raw_tables(spark, raw_dir)
+    L.declare_tables(spark, root)
+    L.load_raw_frames(TableStore(spark, root), raw, hold_widths=True)
+    return L.width_report(raw)
 
 
 # --- Line-level, approximate, identity and learned jobs
