@@ -222,41 +222,26 @@ def check_cleansing_rules(raw: dict[str, DataFrame], silver: dict[str, DataFrame
 
 # --- Column profile
 
-def _as_text(c: Column) -> Column:
-    """Numbers in plain decimal, dates as yyyy-mm-dd."""
-    return c.cast("string")
-
-
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+def profile_column(df: DataFrame, table_name: str, name: str) -> DataFrame:
     """Rows, NULLs, distinct values, smallest and largest value (compared in
-    the column's own type, written as text) and longest text per column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__nn"), F.count_distinct(c).alias(f"{f.name}__d"),
-                 F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.max(F.length(c)).alias(f"{f.name}__len"))
-    a = df.agg(*aggs)
-    structs = []
-    for f in df.schema.fields:
-        is_text = isinstance(f.dataType, T.StringType)
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"{f.name}__nn").alias("nn"),
-            F.col(f"{f.name}__d").alias("distinct_values"),
-            _as_text(F.col(f"{f.name}__min")).alias("min_value"),
-            _as_text(F.col(f"{f.name}__max")).alias("max_value"),
-            (F.col(f"{f.name}__len") if is_text else F.lit(None)).cast("int").alias("max_length")))
-    x = a.select("__rows", F.explode(F.array(*structs)).alias("x"))
-    return x.select(F.lit(table_name).alias("table_name"), "x.column_name",
-                    F.col("__rows").alias("rows"), (F.col("__rows") - F.col("x.nn")).alias("nulls"),
-                    F.col("x.distinct_values"), "x.min_value", "x.max_value", "x.max_length")
+    the column's own type, written as text) and longest text of a column.
+
+    Equal values are counted first, so the scan reads one column and only its
+    different values are shuffled."""
+    values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    is_text = isinstance(df.schema[name].dataType, T.StringType)
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"),
+        F.max(F.length("value") if is_text else F.lit(None).cast("int")).alias("max_length"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")
 
 
 def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
     """Profiles of every column of every raw table."""
-    return _union([profile_table(df, name) for name, df in raw.items()])
+    return _union([profile_column(df, name, column) for name, df in raw.items() for column in df.columns])
 
 
 # --- Reconciliation and quarantine

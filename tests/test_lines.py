@@ -137,10 +137,19 @@ def test_forecast_beats_naive_on_held_out_year(spark, sf01):
     # Naive baseline: every future month equals the category's mean month.
     means = {r.category: r.m for r in train.groupBy("category").agg(F.avg("sales").alias("m")).collect()}
     naive_err = sum(abs(means[r.category] - r.sales) for r in j)
-    assert model_err < naive_err * 1.5
+    assert model_err < naive_err
     assert fc.groupBy("category").count().where("count != 12").count() == 0
 
 
+def test_forecasts_start_together(spark):
+    # Monthly sales made up for the test: category B stopped selling in March.
+    rows = [("A", dt.date(2024, m, 1), 10.0) for m in range(1, 13)] + [("B", dt.date(2024, m, 1), 5.0) for m in (1, 2, 3)]
+    forecast = ML.sales_forecast(spark.createDataFrame(rows, "category string, month date, sales double"), 2).collect()
+    assert sorted((r.category, r.forecast_month) for r in forecast) == [
+        (c, dt.date(2025, m, 1)) for c in "AB" for m in (1, 2)]
+    assert {r.history_months for r in forecast} == {12}
+
+
 def test_clusters_separate_held_out_customers(spark, sf01):
     g = gold_of(spark, sf01)
     feats = ML.customer_features(g["fact_sales"], g["dim_customers"], AS_OF)
