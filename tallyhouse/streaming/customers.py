@@ -18,7 +18,9 @@ def upsert_customers(stream: DataFrame, table: BucketedTable, as_of: dt.datetime
     stop never loses or doubles a version."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a merge reads its rows more than once
         merge_customers(table, batch, as_of, run_id=f"batch-{batch_id}")
+        batch.unpersist()
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if trigger:
