@@ -8,8 +8,6 @@ notice's shingles that the window really has then decides.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,26 +57,26 @@ def license_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id",
 
     ``notices`` (license, notice) is a small table of parameters. A window is
     half longer than the notice, so a notice always lies within one window and
-    makes up at least half of it or so: with one MinHash value a band, 24
-    bands miss a notice in fewer than one of 10,000 places. A notice or a text
+    makes up at least half of it or so: with one MinHash value a band, each by
+    a hash function of its own, 24 bands miss a notice in fewer than one of
+    10,000 places, whatever words stand around it. A notice or a text
     with fewer than five words matches nothing, as does NULL. Rows that repeat
     an id give one result for each license. Other columns are not read.
     """
-    random_ = random.Random(5)
-    seeds = [random_.getrandbits(63) for _ in range(bands)]
+    def least(marks: Column, band: int) -> Column:
+        return F.array_min(F.transform(marks, lambda mark: F.xxhash64(mark, F.lit(band))))
 
-    def least(marks: Column, seed: int) -> Column:
-        return F.array_min(F.transform(marks, lambda mark: mark.bitwiseXOR(F.lit(seed))))
+    def behind(marks: Column, band: int) -> Column:
+        return F.array_min(F.transform(marks, lambda mark: F.struct(F.xxhash64(mark, F.lit(band)), mark.alias("mark"))))["mark"]
 
     def signature(marks: Column) -> Column:
-        return F.array(*[least(marks, seed) for seed in seeds])
+        return F.array(*[least(marks, band) for band in range(bands)])
 
     known = notices.select("license", F.array_distinct(shingles(F.col("notice"))).alias("wanted")).where(F.size("wanted") > 0)
     known = stored(known.withColumn("signature", signature(F.col("wanted"))).withColumn("length", F.size("wanted")), "notices")
     lengths = [row[0] for row in known.select("length").distinct().collect()]
     # A window's MinHash value can equal a notice's only if the shingle behind it is there.
-    behind = F.transform("signature", lambda value, k: value.bitwiseXOR(F.array(*map(F.lit, seeds))[k]))
-    telling = [row[0] for row in known.select(F.explode(behind)).distinct().collect()]
+    telling = [row[0] for row in known.select(F.explode(F.array(*[behind(F.col("wanted"), band) for band in range(bands)]))).distinct().collect()]
     if not lengths:
         lengths, telling = [1], [0]
     marked = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col)).alias("marks")).where(

@@ -44,6 +44,15 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert license_notices(docs.limit(0), notice_table(spark)).count() == 0
 
 
+def test_short_notices_are_found_between_any_words(spark):
+    # Made-up texts: each notice between 300 different pairs of neighbours.
+    short = [(name, notice) for name, notice in NOTICES if len(notice.split()) < 8]
+    rows = [(k * 1000 + n, f"a{n} b{n} c{n} d{n} {notice} e{n} f{n} g{n} h{n}", name)
+            for k, (name, notice) in enumerate(short) for n in range(300)]
+    found = license_notices(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), notice_table(spark))
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(r[0], r[2]) for r in rows}
+
+
 def test_sources_stay_within_a_block_of_their_weights(spark):
     sizes = {"a": 4000, "b": 900, "c": 700, None: 800}
     weights = {"a": 0.5, "b": 0.2, "c": 0.1, None: 0.2}
