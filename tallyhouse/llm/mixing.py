@@ -1,21 +1,33 @@
 """Interleaving sources so that every stretch of the result holds them in their
 target weights.
 
-Each source is dealt in blocks of rows. Within a cycle of slots a source with
-weight w owns every w-th part of the time: its block number k may not start
-before k/w (release time) and must be placed by (k+1)/w (deadline). Each slot
-takes the released block with the earliest deadline. At any slot every source
-has then had its share of the slots to within less than one block. The
-schedule of a cycle depends on the weights alone, so it is worked out once and
-rows are placed by arithmetic.
+Each source is dealt a few rows at a time. With a share w of all slots, its
+turn number k has to be placed by (k+1)/w (deadline). Two sources share slots
+by earliest deadline first, and then each turn stands right before its own
+deadline, so its slot follows from k by arithmetic. More sources are paired
+like the leaves of a Huffman tree: the two lightest share slots as if they were
+one source, which is paired in turn. A row's slot is found by going up the tree
+from its source.
+
+In one pair a source is never off its share by a whole turn. No group has over
+two thirds of its pair, so up the tree this adds up to under three turns, and
+under four within a turn, however long the result. A turn is a quarter of a
+block, so every source has had its share to within less than one block.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import stored
+#: Weights are rounded to whole numbers that add up to about this, so that slots are exact.
+WHOLE = 1 << 30
+#: The slot in the pair of a turn in ``slot``, both counted from 0. The first of the pair goes first where both would meet.
+UP = """aggregate(pairs, turn, (slot, p) -> (slot + 1) div p.part * p.whole
+        + ((slot + 1) % p.part * p.whole + p.first * (p.part - 1)) div p.part - 1 - p.first)"""
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: float = 0.5) -> DataFrame:
@@ -26,13 +38,13 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: floa
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, source_col: str = "source", block_rows: int = 16,
-                cycle: int = 1000, piece_rows: int = 10_000, position_col: str = "mix_position") -> DataFrame:
+                piece_rows: int = 10_000, position_col: str = "mix_position") -> DataFrame:
     """``docs`` with ``position_col``: sorted by it, sources interleave in
     their target weights.
 
-    ``weights`` holds (source, weight) for up to ``cycle`` sources, a NULL
-    source included; a weight is rounded to a whole number of the ``cycle``
-    slots, one at least. Every row gets one position. A source that has no
+    ``weights`` holds (source, weight) for any number of sources, a NULL
+    source included. At any place a source is off its weight by less than
+    ``block_rows`` rows (4 at least). Every row gets one position. A source that has no
     row left leaves its slots empty, so the others go on in proportion and
     positions have gaps. A source without a positive weight comes after all
     others. Within a source, rows are in a random order that depends on their
@@ -40,7 +52,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source_col: str = "source",
     ``position_col`` is replaced.
     """
     docs = docs.drop(position_col)
-    slots = F.broadcast(stored(cycle_slots(weights, cycle), "mix-slots"))  # one row for each slot of a cycle
     content = [name for name, kind in docs.dtypes if "map<" not in kind]
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.xxhash64(*content).alias("deal"))
     # Rows are numbered within pieces of a source, so a large source spreads over tasks.
@@ -55,45 +66,35 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source_col: str = "source",
     numbered = (pieced.withColumn("number", F.row_number().over(inside) - 1)
                 .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("at")))
                 .withColumn("number", F.col("number") + F.col("before")).drop("of", "at", "before"))
-    # One slot row for each block of a source within a cycle.
-    quotas = slots.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("quota"), F.first("length").alias("length"))
-    block = F.floor(F.col("number") / block_rows)
-    dealt = (numbered.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-             .withColumn("turn", F.floor(block / F.col("quota"))).withColumn("block", block % F.col("quota")))
-    slots = slots.select(F.col("source").alias("of"), F.col("block").alias("nth"), "slot")
-    placed = dealt.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nth")), "left")
-    slot = F.col("turn") * F.col("length") + F.col("slot")
+    turn_rows = max(1, block_rows // 4)
+    dealt = (numbered.join(F.broadcast(source_pairs(weights)), F.col("source").eqNullSafe(F.col("of")), "left")
+             .withColumn("turn", F.floor(F.col("number") / turn_rows)))
     last = F.lit(1 << 62) + F.col("number")
-    return placed.select("row.*", F.coalesce(slot * block_rows + F.col("number") % block_rows, last).alias(position_col))
-
+    return dealt.select("row.*", F.coalesce(F.expr(UP) * turn_rows + F.col("number") % turn_rows, last).alias(position_col))
 
-def cycle_slots(weights: DataFrame, cycle: int) -> DataFrame:
-    """(source, block, slot, length) for one cycle of ``length`` slots: the
-    slot of each block of each source."""
-    shares = weights.where("weight > 0").select("source", "weight")
-    total = shares.agg(F.sum("weight").alias("total"), F.count("*").alias("sources"))
-    quota = F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * cycle)).cast("int")
-    fits = F.assert_true(F.col("sources") <= cycle, F.lit(f"at most {cycle} sources can share a cycle"))
-    one = (shares.join(F.broadcast(total), F.lit(True)).where(fits.isNull())
-           .agg(F.sort_array(F.collect_list(F.struct(quota.alias("quota"), "source")), asc=False).alias("sources"))
-           .where(F.size("sources") > 0)
-           .withColumn("length", F.aggregate("sources", F.lit(0), lambda sum_, s: sum_ + s["quota"])))
 
-    def step(state, slot):
-        """Give ``slot`` to the released block with the earliest deadline."""
-        def claim(source, k):
-            done, quota = state["done"][k], source["quota"]
-            released = F.floor(done * F.col("length") / quota) <= slot
-            deadline = F.ceil((done + 1) * F.col("length") / quota)
-            return F.struct((~released).alias("waits"), deadline.alias("deadline"), k.alias("k"))
+def source_pairs(weights: DataFrame) -> DataFrame:
+    """(of, pairs): for each source with a positive weight the pairs from its
+    own up to that of all sources. ``part`` of the ``whole`` weight of a pair
+    is that of the source or group; ``first`` is 1 for one of the two."""
+    shares = weights.where("weight > 0").select(F.col("source").alias("of"), F.col("weight").cast("double").alias("weight"))
+    rows = sorted(shares.collect(), key=lambda row: (row.weight, str(row.of)))
+    total = math.fsum(row.weight for row in rows)
+    groups = [(max(1, round(row.weight / total * WHOLE)), k) for k, row in enumerate(rows)]
+    heapq.heapify(groups)
+    above: list[tuple[int, tuple[int, int, int]] | None] = [None] * max(0, 2 * len(rows) - 1)
+    for group in range(len(rows), len(above)):
+        (light, i), (heavy, j) = heapq.heappop(groups), heapq.heappop(groups)
+        above[i], above[j] = (group, (light, light + heavy, 0)), (group, (heavy, light + heavy, 1))
+        heapq.heappush(groups, (light + heavy, group))
 
-        k = F.array_min(F.transform("sources", claim))["k"]
-        return F.struct(F.transform(state["done"], lambda n, i: F.when(i == k, n + 1).otherwise(n)).alias("done"),
-                        F.concat(state["taken"], F.array(k)).alias("taken"))
+    def pairs(k: int) -> list[tuple[int, int, int]]:
+        found = []
+        while above[k]:
+            k, pair = above[k]
+            found.append(pair)
+        return found
 
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("taken"))
-    taken = F.aggregate(F.expr("sequence(0, length - 1)"), start, step, lambda state: state["taken"])
-    slots = one.select("sources", "length", F.posexplode(taken).alias("slot", "k"))
-    nth = Window.partitionBy("k").orderBy("slot")
-    return slots.select(F.col("sources")[F.col("k")]["source"].alias("source"),
-                        (F.row_number().over(nth) - 1).alias("block"), "slot", "length")
+    kind = shares.schema["of"].dataType.simpleString()
+    return weights.sparkSession.createDataFrame([(row.of, pairs(k)) for k, row in enumerate(rows)],
+                                                f"of {kind}, pairs array<struct<part: bigint, whole: bigint, first: bigint>>")

@@ -70,6 +70,21 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
             assert all(abs(done[s] / 4 - at / 4 * w) < 1 for s, w in weights.items()), at
 
 
+def test_weights_hold_over_long_mixes_and_for_many_sources(spark):
+    # One large source, 19 of uneven size and 1,200 that are due less than once in 1,000 blocks.
+    weights = {"hot": 700.0} | {f"s{k}": 3.7 + k * 1.31 for k in range(19)} | {f"t{k}": 0.013 for k in range(1200)}
+    total, length = sum(weights.values()), 200_000
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    rows = table.select("source", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / total * length).cast("int") + 20)).alias("n"))
+    order = [r.source for r in mix_sources(rows, table).orderBy("mix_position").select("source").limit(length).collect()]
+    done, worst = Counter(), 0
+    for at, source in enumerate(order):
+        share = weights[source] / total  # a source is furthest off right before and after its rows
+        worst = max(worst, abs(done[source] - at * share), abs(done[source] + 1 - (at + 1) * share))
+        done[source] += 1
+    assert worst < 16 and all(abs(done[s] - length * w / total) < 16 for s, w in weights.items())
+
+
 def test_mixing_keeps_rows_without_weight_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, None)], "doc_id long, source string")
     only = spark.createDataFrame([("b", 1.0), ("a", 0.0)], "source string, weight double")
