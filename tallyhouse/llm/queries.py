@@ -88,9 +88,9 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix that favours small sources: sources
-    weigh by the square root of their size."""
-    docs = table(spark, folder, "documents").select("doc_id", "source")
+    """All documents with their places in a mix that favours small sources:
+    sources weigh by the square root of their size."""
+    docs = table(spark, folder, "documents")
     return mix_sources(docs, tempered_weights(docs))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.chat import formatted, learned, read_turns, render_chats
 from tallyhouse.llm.licenses import NOTICES, license_notices, notice_table
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
+from tallyhouse.llm.queries import mixed_documents
 
 EVENTS = "conv_id long, message long, seq long, role string, kind string, text string"
 
@@ -104,3 +105,10 @@ def test_stages_keep_the_columns_of_documents_and_accept_empty_ones(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         empty = stage(spark, docs.limit(0), odd)
         assert empty.columns == docs.columns and empty.count() == 0
+
+
+def test_mixed_documents_are_whole(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    mixed = mixed_documents(spark, odd)
+    assert mixed.columns == [*docs.columns, "mix_position"]
+    assert mixed.drop("mix_position").exceptAll(docs).count() == 0 and mixed.count() == docs.count()
