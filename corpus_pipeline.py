@@ -8,7 +8,7 @@ machine never costs more than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_dedup import drop_exact_copies
@@ -44,8 +44,16 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, lang and the tokens of each document."""
-    return encode_texts(docs, piece_vocabulary(), keep=("source", "lang"))
+    """doc_id, source, lang, position and the tokens of each document.
+    ``position`` counts the documents from 0 in the order of the files that
+    ``docs`` is read from, as neither reading nor encoding keeps that order."""
+    rows = docs.withColumns({"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")})
+    part = F.regexp_extract("file", r"^part-(\d+)", 1)  # has more digits from part 100,000 on
+    earlier = Window.orderBy(F.length(part), part, F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("file").agg((F.max("row") + 1).alias("rows")).select(
+        "file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    placed = rows.join(F.broadcast(starts), "file").withColumn("position", F.col("start") + F.col("row"))
+    return encode_texts(placed, piece_vocabulary(), keep=("source", "lang", "position"))
 
 
 STAGES = [
@@ -58,7 +66,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of the documents in ``sf_dir`` that pass all stages."""
+    """The tokens of the documents in ``sf_dir`` that pass all stages, with
+    their positions in the mixed order."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -11,6 +11,7 @@ from tallyhouse.llm.chat import formatted, learned, read_turns, render_chats
 from tallyhouse.llm.licenses import NOTICES, license_notices, notice_table
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
 from tallyhouse.llm.queries import mixed_documents
+from tallyhouse.session import stored
 
 EVENTS = "conv_id long, message long, seq long, role string, kind string, text string"
 
@@ -97,7 +98,7 @@ def test_mixing_keeps_rows_without_weight_and_empty_tables(spark):
 def test_pipeline_over_odd_tables(spark, odd):
     tokens = corpus_pipeline.run(spark, odd)
     docs = spark.read.parquet(f"{odd}/documents.parquet")
-    assert 0 < tokens.count() < docs.count() and tokens.columns == ["doc_id", "source", "lang", "tokens"]
+    assert 0 < tokens.count() < docs.count() and tokens.columns == ["doc_id", "source", "lang", "position", "tokens"]
 
 
 def test_stages_keep_the_columns_of_documents_and_accept_empty_ones(spark, odd):
@@ -112,3 +113,18 @@ def test_mixed_documents_are_whole(spark, odd):
     mixed = mixed_documents(spark, odd)
     assert mixed.columns == [*docs.columns, "mix_position"]
     assert mixed.drop("mix_position").exceptAll(docs).count() == 0 and mixed.count() == docs.count()
+
+
+def test_tokens_keep_the_mixed_order(spark, odd):
+    # Made-up texts, some of them long enough to be encoded in chunks.
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 5 = 0, 'a', 'b') as source", "'en' as lang",
+                                       "repeat(concat('text ', id, ' '), if(id % 50 = 0, 8000, 1 + id % 90)) as text")
+    order = [r.doc_id for r in mix_sources(docs, tempered_weights(docs)).orderBy("mix_position").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # for several files
+    try:
+        mixed = stored(corpus_pipeline.mixed(spark, docs, odd), "mixed")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(mixed.inputFiles()) > 3
+    tokens = corpus_pipeline.encoded(spark, mixed, odd).select("position", "doc_id").collect()
+    assert sorted(map(tuple, tokens)) == list(enumerate(order))
