@@ -31,10 +31,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, and
-    every document without an id, as it can't be told apart."""
-    groups = simhash_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest
+    id, or any one of those that share it or of a group without ids."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    keyed = stored(docs.withColumn("row_key", key), "keyed-documents")  # so that every read sees the same numbers
+    copies = simhash_groups(keyed, "row_key").where("row_key.number <> component_id.number").select(F.col("row_key.number").alias("copy"))
+    return keyed.join(copies, F.col("row_key.number") == F.col("copy"), "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,20 +101,6 @@ def test_pipeline_over_odd_tables(spark, odd):
     assert 0 < tokens.count() < docs.count() and tokens.columns == ["doc_id", "source", "lang", "position", "tokens"]
 
 
-def test_stages_keep_the_columns_of_documents_and_accept_empty_ones(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        empty = stage(spark, docs.limit(0), odd)
-        assert empty.columns == docs.columns and empty.count() == 0
-
-
-def test_mixed_documents_are_whole(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
-    mixed = mixed_documents(spark, odd)
-    assert mixed.columns == [*docs.columns, "mix_position"]
-    assert mixed.drop("mix_position").exceptAll(docs).count() == 0 and mixed.count() == docs.count()
-
-
 def test_tokens_keep_the_mixed_order(spark, odd):
     # Made-up texts, some of them long enough to be encoded in chunks.
     docs = spark.range(400).selectExpr("id as doc_id", "if(id % 5 = 0, 'a', 'b') as source", "'en' as lang",
@@ -128,3 +114,28 @@ def test_tokens_keep_the_mixed_order(spark, odd):
     assert len(mixed.inputFiles()) > 3
     tokens = corpus_pipeline.encoded(spark, mixed, odd).select("position", "doc_id").collect()
     assert sorted(map(tuple, tokens)) == list(enumerate(order))
+
+
+def test_near_copies_are_told_apart_without_unique_ids(spark, odd):
+    # Made-up texts: near copies differ in one word of many.
+    def text(topic, end):
+        return " ".join(f"{topic}{k}" for k in range(400)) + end
+
+    rows = [(1, text("a", "")), (2, text("a", " x")), (2, text("b", "")), (3, text("c", "")), (3, text("c", " x")),
+            (None, text("d", "")), (None, text("d", " x")), (None, text("e", ""))]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in kept) == [("1", "a"), ("2", "b"), ("3", "c"), ("None", "d"), ("None", "e")]
+
+
+def test_mixed_documents_are_whole(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    mixed = mixed_documents(spark, odd)
+    assert mixed.columns == [*docs.columns, "mix_position"]
+    assert mixed.drop("mix_position").exceptAll(docs).count() == 0 and mixed.count() == docs.count()
+
+
+def test_stages_keep_the_columns_of_documents_and_accept_empty_ones(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        empty = stage(spark, docs.limit(0), odd)
+        assert empty.columns == docs.columns and empty.count() == 0
