@@ -37,12 +37,12 @@ def host(url: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                          max_share: float = 0.3, min_pages: int = 5) -> DataFrame:
+                          max_share: float = 0.3, min_pages: int = 2) -> DataFrame:
     """One row per input row: ``id_col``, ``host``, ``text`` (the lines that
     stay, joined by line ends), ``lines`` and ``dropped_lines``.
 
     A line is dropped if over ``max_share`` of its host's pages hold it and at
-    least ``min_pages`` do, as a few pages show no habit of a site. A line
+    least ``min_pages`` do, as a line on a single page is not repeated. A line
     counts once for each id and host however often a page repeats it. Pages
     without a host form one site. A NULL or empty page has an empty text.
     Rows that repeat an id count once, and each gets its result. Lines are

@@ -112,3 +112,10 @@ def test_repeated_lines_go_from_their_site_only(spark):
     want += [("20", "b.example", "Menu & more\nonly", 0), ("21", "", "", 0), ("22", "", "", 0), ("None", "a.example", "x\ny", 0)]
     assert got == sorted(want)
     assert drop_site_boilerplate(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_small_sites_lose_repeated_lines_too(spark):
+    # Made-up pages: two of one site with the same footer, and a site of one page.
+    pages = [(1, "http://a.example/1", "one<br>Footer"), (2, "http://a.example/2", "two<br>Footer"), (3, "http://b.example", "three<br>Footer")]
+    rows = drop_site_boilerplate(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {1: "one", 2: "two", 3: "three\nFooter"}
