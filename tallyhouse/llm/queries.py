@@ -5,11 +5,17 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).""
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat
+from tallyhouse.llm.chat_repair import CUT_OFF, DELETE, INSERT, RELABEL, batched, repair_conversations
 from tallyhouse.llm.exact_dedup import exact_copies
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.licenses import license_notices, notice_table
@@ -61,6 +67,48 @@ def chat_digests(events: DataFrame) -> DataFrame:
                        F.char_length("text").cast("long").alias("formatted_chars"))
 
 
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What it takes to repair each of ``conversations`` (conv_id), also those
+    of which no turn is left: faults, illegal neighbours, missing turns, the
+    edits and their cost, and a digest of the repaired conversation."""
+    columns = {"gaps": "long", "blank": "long", "duplicate": "long", "truncated": "long", "illegal": "long",
+               "cost": "long", "audit": "string", "repaired_sha256": "string"}
+    price = {"K": 0, "R": RELABEL, "D": DELETE, "I": INSERT}
+
+    def summed(rows: Iterator[tuple]) -> tuple:
+        faults, digest, audit = dict.fromkeys(("blank", "duplicate", "truncated"), 0), sha256(), bytearray()
+        illegal = cost = distinct = said = 0
+        first = last = before = None
+        for _, turn, sent, role, text, edit, fault in rows:
+            audit += edit.encode()
+            cost += price[edit] + (CUT_OFF if fault == "truncated" and edit != "D" else 0)
+            if fault:
+                faults[fault] += 1
+            if edit != "D":
+                digest.update(f"{chr(10) if said else ''}{role}:{text}".encode())
+                said += 1
+            if edit != "I":
+                illegal += before is not None and before + sent[:1] not in ("su", "ua", "au")
+                before = sent[:1]
+            if turn is not None:
+                turn = int(turn)
+                distinct += turn != last
+                first, last = turn if first is None else first, turn
+        gaps = 0 if first is None else last - first + 1 - distinct
+        return gaps, *faults.values(), illegal, cost, audit.decode(), digest.hexdigest()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in batch.columns)))
+        yield from batched(((key, *summed(group)) for key, group in groupby(rows, itemgetter(0))), ["conv_id", *columns])
+
+    repaired = repair_conversations(turns).select(F.col("conv_id").cast("string"), F.col("turn").cast("string"), "sent_role", "role",
+                                                  "text", "edit", "fault")
+    found = repaired.mapInPandas(run, ", ".join(f"{name} {kind}" for name, kind in {"conv_id": "string", **columns}.items()))
+    found = found.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
+    none = {name: "" if kind == "string" else 0 for name, kind in columns.items()} | {"repaired_sha256": sha256().hexdigest()}
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").na.fill(none)
+
+
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The language model's score of every document; a fifth of them is not learned from."""
     docs = table(spark, folder, "documents")
