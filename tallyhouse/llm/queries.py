@@ -25,6 +25,7 @@ from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import Pieces, decode_tokens, encode_texts
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.toxicity import score_toxicity, train_toxic_words
+from tallyhouse.llm.whitening import whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -50,6 +51,11 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", "score")
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 main components of every vector, whitened."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every page without the lines that its site repeats."""
     return drop_site_boilerplate(table(spark, folder, "pages"))
