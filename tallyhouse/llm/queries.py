@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import chat
 from tallyhouse.llm.chat_repair import CUT_OFF, DELETE, INSERT, RELABEL, batched, repair_conversations
 from tallyhouse.llm.exact_dedup import exact_copies
+from tallyhouse.llm.language_id import identify_languages, train_languages
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.licenses import license_notices, notice_table
 from tallyhouse.llm.line_dedup import drop_site_boilerplate
@@ -130,6 +131,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, machine).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is not learned from."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def documents_with_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-known license notice in every document."""
     return license_notices(table(spark, folder, "documents"), notice_table(spark))
