@@ -14,6 +14,7 @@ in line with the corpus, and no table of n-grams has to fit anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,8 @@ BEGIN, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 BINS_AN_OCTAVE = 8
 #: Texts whose words are held at a time.
 TEXTS = 250
+#: Tokens whose probabilities are worked out at a time.
+TOKENS = 200_000
 #: One block in so many is held out to learn the weights.
 HELD_OUT = 10
 
@@ -95,16 +98,33 @@ class _Block:
         pairs[1:] = _mixed(marks[:-1], marks[1:])
         # Different n-grams in the order of their keys, and which one stands at each place.
         self.keys, self.at = {}, {}
-        self.keys[1], self.at[1] = np.unique(marks, return_inverse=True)
-        self.keys[2], self.at[2] = np.unique(pairs[self.is_token], return_inverse=True)
+        self.keys[1], self.at[1] = _numbered(marks)
+        pairs = pairs[self.is_token]
+        del marks
+        self.keys[2], self.at[2] = _numbered(pairs)
         self.learn = np.repeat(group["learn"].to_numpy(bool), lengths)
 
+    def stretches(self) -> Iterator[tuple[int, int]]:
+        """Ranges of texts with about TOKENS tokens each, so that little is worked out at a time."""
+        cuts = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.is_token), TOKENS)))
+        yield from zip(cuts, [*cuts[1:], len(self.starts)])
+
     def own(self, size: int) -> np.ndarray:
         """How often each n-gram occurs in texts of this block that are learned from."""
         learn = self.learn if size == 1 else self.learn[self.is_token]
         return np.bincount(self.at[size][learn], minlength=len(self.keys[size]))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and which one stands at each place."""
+    order = np.argsort(keys).astype(np.int32)
+    keys = keys[order]
+    first = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)]
+    at = np.empty(len(keys), np.int32)
+    at[order] = np.cumsum(first, dtype=np.int32) - 1
+    return keys[first], at
+
+
 def _marks(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens of some texts, and how many each text has."""
     words: list[bytes] = []
@@ -177,39 +197,47 @@ class _Corpus:
         block, held = _Block(group), held.sort_values(["size", "keys_from"])
         return block, {size: np.concatenate([_unpacked(data) for data in held["counts"][held["size"] == size]]) for size in (1, 2)}
 
-    def _parts(self, block: _Block, counts: dict[int, np.ndarray], tokens: int):
-        """For each token: its count, that of the word before, and the two
-        shares that the model mixes, as multiples of the equal share."""
-        single = counts[1][block.at[1]]
-        here = single[block.is_token]
-        before = single[np.flatnonzero(block.is_token) - 1]
-        pair = counts[2][block.at[2]]
+    def _parts(self, block: _Block, counts: dict[int, np.ndarray], tokens: int, texts: tuple[int, int]):
+        """For each token of a range of texts: its count, that of the word
+        before, and the two shares that the model mixes, as multiples of the
+        equal share. Last, which stretch of the block's tokens this is."""
+        first, last = texts
+        ends = np.append(block.starts, len(block.is_token))
+        inside = block.is_token[ends[first]:ends[last]]
+        single = counts[1][block.at[1][ends[first]:ends[last]]]
+        here, before = single[inside], single[np.flatnonzero(inside) - 1]
+        within = slice(ends[first] - first, ends[last] - last)  # without the BEGINs
+        pair = counts[2][block.at[2][within]]
         equal = self.types + 1
-        return here, before, here * (equal / max(tokens, 1)), pair * (equal / np.maximum(before, 1))
+        return here, before, here * (equal / max(tokens, 1)), pair * (equal / np.maximum(before, 1)), within
 
     def held_out_cells(self, group: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         """How many tokens have which pair of shares once the block's own counts are out."""
         if not len(group):
             return pd.DataFrame({"after": [], "one": [], "two": [], "n": []})
         block, counts = self._counts(group, held)
-        own = {size: block.own(size) for size in (1, 2)}
+        counts = {size: counts[size] - block.own(size) for size in (1, 2)}
         tokens = self.tokens - np.count_nonzero(block.learn & block.is_token)
-        _, before, one, two = self._parts(block, {size: counts[size] - own[size] for size in (1, 2)}, tokens)
-        learn = block.learn[block.is_token]
-        cells = pd.DataFrame({"after": context_bucket(before), "one": _bin(one), "two": _bin(two)})[learn]
-        return cells.groupby(["after", "one", "two"], as_index=False).size().rename(columns={"size": "n"})
+        learn, out = block.learn[block.is_token], []
+        for texts in block.stretches():
+            _, before, one, two, within = self._parts(block, counts, tokens, texts)
+            cells = pd.DataFrame({"after": context_bucket(before), "one": _bin(one), "two": _bin(two)})[learn[within]]
+            out.append(cells.groupby(["after", "one", "two"], as_index=False).size().rename(columns={"size": "n"}))
+        return pd.concat(out)
 
     def scores(self, group: pd.DataFrame, held: pd.DataFrame, weights: np.ndarray) -> pd.DataFrame:
         block, counts = self._counts(group, held)
-        here, before, one, two = self._parts(block, counts, self.tokens)
-        zero, first, second = weights[:, context_bucket(before)]
-        model = np.log10((zero + first * one + second * two) / (self.types + 1))
-        base = np.log10((here + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-        begins = block.starts - np.arange(len(block.starts))  # without the BEGINs
-        total = np.add.reduceat
-        return pd.DataFrame({
-            "id": group["id"], "learn": group["learn"], "n_tokens": np.diff(begins, append=len(here)),
-            "n_known": total((here > 0).astype(np.int64), begins), "base_score": total(base, begins), "score": total(model, begins)})
+        begins, out = block.starts - np.arange(len(block.starts)), []  # without the BEGINs
+        for texts in block.stretches():
+            here, before, one, two, within = self._parts(block, counts, self.tokens, texts)
+            zero, first, second = weights[:, context_bucket(before)]
+            model = np.log10((zero + first * one + second * two) / (self.types + 1))
+            base = np.log10((here + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+            at = begins[slice(*texts)] - within.start
+            out.append(pd.DataFrame({
+                "n_tokens": np.diff(at, append=len(here)), "n_known": np.add.reduceat((here > 0).astype(np.int64), at),
+                "base_score": np.add.reduceat(base, at), "score": np.add.reduceat(model, at)}))
+        return pd.concat([group[["id", "learn"]].reset_index(drop=True), pd.concat(out, ignore_index=True)], axis=1)
 
 
 def context_bucket(count: np.ndarray) -> np.ndarray:
@@ -244,4 +272,5 @@ def learn_weights(cells: pd.DataFrame, rounds: int = 60) -> np.ndarray:
         mixed *= n / mixed.sum(0)
         sums = np.stack([np.bincount(after, row, minlength=65) for row in mixed]) + 10 * common
         weights = sums / sums.sum(0)
-    return weights
+    weights[2, 0] = 0  # nothing is known to follow a word never seen
+    return weights / weights.sum(0)

@@ -9,10 +9,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import language_model
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import decode_tokens, encode_texts
@@ -52,6 +54,47 @@ def test_language_model_counts_and_held_out_gain(spark):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_score_matches_brute_force(spark, monkeypatch):
+    """The mixture worked out by hand for every token, also when few texts are scored at a time."""
+    rng = random.Random(6)
+    rows = [(k, " ".join(rng.choices("a b c d e f g".split() + [f"w{k}"], k=rng.randrange(30))), k % 5 != 1) for k in range(300)]
+    weights = np.random.default_rng(1).random((3, 65))
+    monkeypatch.setattr(language_model, "learn_weights", lambda cells: weights)
+    singles, pairs = Counter(), Counter()
+    for _, text, learn in rows:
+        if learn:
+            tokens = ["<", *text.split(), ">"]
+            singles.update(tokens)
+            pairs.update(zip(tokens, tokens[1:]))
+    total, types = sum(singles.values()) - singles["<"], len(singles) - 1
+    want = {}
+    for k, text, _ in rows:
+        tokens = ["<", *text.split(), ">"]
+        want[k] = 0.0
+        for last, token in zip(tokens, tokens[1:]):
+            equal, single, pair = weights[:, singles[last].bit_length()]
+            want[k] += math.log10(equal / (types + 1) + single * singles[token] / total + pair * pairs[last, token] / max(1, singles[last]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    assert {r.doc_id: round(r.score, 9) for r in score_texts(docs).collect()} == {k: round(v, 9) for k, v in want.items()}
+
+
+def test_scores_do_not_depend_on_how_many_tokens_are_held(monkeypatch):
+    group = pd.DataFrame({"id": range(40), "learn": True, "text": [b"a b c " * (k % 7) for k in range(40)]})
+    block = language_model._Block(group)
+    held = pd.DataFrame({"size": [1, 2], "keys_from": 0, "counts": [language_model._packed(block.own(size)) for size in (1, 2)]})
+    corpus, weights = language_model._Corpus(500, 4), np.full((3, 65), 1 / 3)
+    whole = corpus.scores(group, held, weights)
+    for tokens in (1, 7, 50):
+        monkeypatch.setattr(language_model, "TOKENS", tokens)
+        assert corpus.scores(group, held, weights).equals(whole)
+
+
+def test_weights_after_unseen_words_leave_out_pairs():
+    cells = pd.DataFrame({"after": [0, 3, 3], "one": [5, 5, 9], "two": [-9999, 20, -9999], "n": [10, 50, 9]})
+    weights = language_model.learn_weights(cells)
+    assert weights[2, 0] == 0 and np.allclose(weights.sum(0), 1) and (weights[:, 3] > 0).all()
+
+
 def test_toxicity_finds_insults_with_gaps_in_held_out_texts(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices(["an", "er", "tion", "th", "in", "sh", "o"], k=rng.randint(1, 4))) for _ in range(800)]
