@@ -35,11 +35,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read.
     """
     rows = _with_digest(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), digest)
+    rows = rows.withColumn("check", F.xxhash64("content"))  # before the join, so that texts don't move with it
     classes, keys = _classes(rows, digest, salts)
-    chosen = rows.join(classes, keys).select("id", "chars", "digest", "keep_id", "group_size")
-    repeats = Window.partitionBy("digest", "id").orderBy(F.desc("chars"))
-    kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
-    return chosen.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
+    first = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars"))
+    # A join alone, without a window over a text's copies, so Spark splits the copies of a frequent text over tasks.
+    chosen = stored(rows.join(classes, keys).select("id", "digest", "check", "keep_id", "group_size",
+                                                    first.alias("first"), F.monotonically_increasing_id().alias("number")), "copies")
+    # Rows that repeat the id that stays: only the one with the smallest number is kept.
+    repeated = chosen.where("first").groupBy("digest", "check").agg(F.min("number").alias("kept_number"), F.count("*").alias("n"))
+    marked = chosen.join(repeated.where("n > 1"), ["digest", "check"], "left")
+    kept = F.col("first") & (F.coalesce("kept_number", "number") == F.col("number"))
+    return marked.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,7 +78,7 @@ def _classes(rows: DataFrame, digest, salts: int) -> tuple[DataFrame, list[str]]
     salted = (rows.withColumn("salt", F.spark_partition_id() % salts)
               .groupBy("digest", "content", "salt").agg(best, F.count("*").alias("size")))
     whole = (salted.groupBy("digest", "content").agg(F.min("best").alias("best"), F.sum("size").alias("group_size"))
-             .select("digest", "content", F.col("best.id").alias("keep_id"), "group_size"))
+             .select("digest", "content", F.col("best.id").alias("keep_id"), (-F.col("best.fewer")).alias("keep_chars"), "group_size"))
     classes = stored(whole.drop("content"), "text-classes")
     if classes.groupBy("digest").count().where("count > 1").isEmpty():
         return classes, ["digest"]

@@ -31,6 +31,7 @@ BATCH = 256  # words scored at a time
 PAIRS = 4_000_000  # pairs of letters compared at a time
 REMEMBERED = 700_000  # words whose scores a worker remembers
 TEXTS = 500  # texts whose words a worker holds at a time
+SPREAD = 1_000  # words, the most frequent insults first, that landmarks are picked from
 EDGES = ".,;:!?\"'()[]{}<>«»“”„’…-*_"
 SPELLED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")  # a word written letter by letter
 
@@ -130,8 +131,7 @@ class ToxicWords:
             word = word.strip(EDGES)
             # A word with signs inserted is also looked at without them.
             for form in (word,) if word.isalnum() else (word, "".join(filter(str.isalnum, word))):
-                for start in range(0, max(1, len(form) - WINDOW // 2), WINDOW // 2):
-                    piece = form[start:start + WINDOW]
+                for piece in _windows(form):
                     some, owners = by_length.setdefault(len(piece), ([], []))
                     some.append(piece)
                     owners.append(k)
@@ -190,13 +190,15 @@ def _squared_hinge(x: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tupl
 
 def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       toxic_col: str = "toxic", sample_docs: int = 8_000, landmarks: int = 64,
-                      harmless: int = 6_000) -> ToxicWords | None:
+                      harmless: int = 6_000, insults: int = 1_000, telling: int = 20_000) -> ToxicWords | None:
     """Learn from up to ``sample_docs`` labelled documents, chosen by a hash of
     their id; None if there are no toxic or no other ones among them.
 
     ``labels`` has ``id_col`` and ``toxic_col`` (1 for toxic, 0 for not);
-    rows with a NULL in either are left out. ``landmarks`` and ``harmless``
-    bound the words that the machine is made of and learns from.
+    rows with a NULL in either are left out. ``landmarks`` bounds the words
+    that the machine is made of, ``insults`` and ``harmless`` those it learns
+    from, and ``telling`` those among which insults are looked for, the most
+    telling first. None is also returned if no word tells toxic texts apart.
     """
     chosen = (labels.select(F.col(id_col).alias("of"), (F.col(toxic_col) == 1).alias("toxic")).dropna()
               .orderBy(F.xxhash64("of"), "of").limit(sample_docs))
@@ -213,25 +215,25 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     bad, good = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     words = stored(sample.mapInPandas(spell, "toxic boolean, word string").groupBy("word")
                    .agg(bad.alias("bad"), good.alias("good")), "word-counts")
-    telling = words.select("word", _evidence(F.col("bad"), F.col("good"), sizes[True], sizes[False]).alias("evidence"))
-    telling = telling.where("evidence > 8").orderBy(F.desc("evidence"), "word").limit(20_000).collect()
-    evidence = {row["word"]: row["evidence"] for row in telling}
+    apart = words.select("word", _evidence(F.col("bad"), F.col("good"), sizes[True], sizes[False]).alias("evidence"))
+    apart = apart.where("evidence > 8").orderBy(F.desc("evidence"), "word").limit(telling).collect()
+    evidence = {row["word"]: row["evidence"] for row in apart}
 
     def witness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The word of each toxic text that tells most. Copies of a text make all its words look telling, but only one counts."""
         for batch in batches:
             best = batch["text"].map(lambda text: max(((evidence.get(word, 0), word) for word in _spelled(text)), default=(0, "")))
-            yield pd.DataFrame({"word": [word for found, word in best if found]})
+            yield pd.DataFrame({"word": pd.Series([word for found, word in best if found], dtype=object)})  # text, also without rows
 
     witnesses = sample.where("toxic").mapInPandas(witness, "word string").groupBy("word").count()
-    insults = [row["word"] for row in witnesses.where("count > 1").orderBy(F.desc("count"), "word").limit(1_000).collect()]
+    abuse = [row["word"] for row in witnesses.where("count > 1").orderBy(F.desc("count"), "word").limit(insults).collect()]
     clean = words.where("good > 0 and bad <= good")
     taught = [r["word"] for r in clean.orderBy(F.xxhash64("word")).limit(harmless).collect()]
-    if not insults or not taught:
+    if not abuse or not taught:
         return None
-    marks = _spread(insults, landmarks // 2)
+    marks = _spread(abuse, landmarks // 2)
     marks += _spread(taught, landmarks - len(marks))
-    machine = _machine(marks, insults, taught)
+    machine = _machine(marks, abuse, taught)
     for _ in range(2):  # learn from the harmless words that look most like insults, too
         def suspect(batches: Iterator[pd.DataFrame], machine: ToxicWords = machine) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -239,15 +241,20 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
         hard = clean.mapInPandas(suspect, "word string, margin double").orderBy(F.desc("margin"), "word").limit(harmless // 2)
         taught = list(dict.fromkeys([*taught, *(r["word"] for r in hard.collect())]))
-        machine = _machine(marks, insults, taught)
+        machine = _machine(marks, abuse, taught)
     scored = _margins(sample, machine, "toxic boolean", "toxic").toPandas()
     machine.slope, machine.offset = _calibrate(scored["margin"].to_numpy(), scored["toxic"].to_numpy(bool))
     return machine
 
 
 def _spelled(text: str) -> list[str]:
-    """The different words of a text as the machine sees them, without very short ones."""
-    return sorted({word for found in text_words(text) if len(word := found.strip(EDGES)[:WINDOW]) >= ORDER})
+    """The different words of a text as the machine sees them, long ones in windows, without very short ones."""
+    return sorted({piece for found in text_words(text) for piece in _windows(found.strip(EDGES)) if len(piece) >= ORDER})
+
+
+def _windows(word: str) -> list[str]:
+    """A word, or overlapping windows that cover all of a long one."""
+    return [word[start:start + WINDOW] for start in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2)]
 
 
 def _evidence(bad, good, all_bad: int, all_good: int):
@@ -260,7 +267,7 @@ def _evidence(bad, good, all_bad: int, all_good: int):
 
 def _spread(words: list[str], count: int) -> list[str]:
     """``count`` words that are as unlike each other as can be, the first one included."""
-    words = list(dict.fromkeys(words))[:1000]
+    words = list(dict.fromkeys(words))[:SPREAD]
     alike = likeness(words, words)
     chosen, nearest = [0], alike[0].copy()
     while len(chosen) < min(count, len(words)):

@@ -7,6 +7,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language_model
+from tallyhouse.llm import language_model, toxicity
 from tallyhouse.llm.language_model import score_texts
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import decode_tokens, encode_texts
@@ -124,6 +125,26 @@ def test_toxicity_without_labels_or_rows(spark):
     assert score_toxicity(docs, None).first().predicted == 0 and drop_toxic(docs, None).count() == 1
 
 
+@pytest.mark.parametrize("toxic, clean", [("", "fine words here"), ("same words", "same words"), (None, ""), ("?!", "a b")])
+def test_toxicity_learns_nothing_where_nothing_tells(spark, toxic, clean):
+    docs = spark.createDataFrame([(k, toxic if k % 2 else clean) for k in range(40)], DOCS)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    machine = train_toxic_words(docs, labels)
+    assert machine is None and score_toxicity(docs, machine).where("predicted = 0").count() == 40
+
+
+def test_fast_kernel_is_that_of_all_sequences():
+    """Likeness against plain enumeration of all common sequences of letters."""
+    words = ["idiot", "i-d-i-o-t", "idot", "banana", "xyz", "ab", "toidi"]
+
+    def kernel(one, two):
+        return sum(toxicity.DECAY ** (p[-1] - p[0] + q[-1] - q[0]) for p in combinations(range(len(one)), toxicity.ORDER)
+                   for q in combinations(range(len(two)), toxicity.ORDER) if all(one[a] == two[b] for a, b in zip(p, q)))
+
+    want = [[kernel(a, b) / math.sqrt(kernel(a, a) * kernel(b, b)) if len(a) >= toxicity.ORDER else 0 for b in words if len(b) > 2] for a in words]
+    assert np.allclose(toxicity.likeness(words, [w for w in words if len(w) > 2]), want, atol=1e-5)
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return piece_vocabulary()

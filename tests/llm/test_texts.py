@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import formatted, learned, read_turns, render_chats
@@ -46,6 +49,36 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert license_notices(docs.limit(0), notice_table(spark)).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [("", ""), ("some words in front ", " and some more behind them")])
+def test_licenses_that_look_alike_keep_their_names(spark, before, after):
+    """Every notice is reported by its own name alone, two in one text by both."""
+    texts = [(k, before + notice + after, [name]) for k, (name, notice) in enumerate(NOTICES)]
+    apart = " ".join(f"gap{k}" for k in range(20))
+    texts += [(100 + k, f"{one[1]} {apart} {two[1]}", sorted({one[0], two[0]})) for k, (one, two) in enumerate(zip(NOTICES, NOTICES[1:]))]
+    found = {}
+    for r in license_notices(spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string"), notice_table(spark)).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+        assert r.share == 1 and (r.doc_id >= 100 or r.first_word == len(before.split()))
+    assert {k: sorted(names) for k, names in found.items()} == {k: names for k, _, names in texts}
+
+
+def test_share_is_that_of_exact_shingles(spark):
+    """Notices with some words changed, against counting their shingles by hand."""
+    pick, rows, want = random.Random(8), [], {}
+    notice = dict(reversed(NOTICES))["GPL-3.0-or-later"]
+    split = lambda text: re.findall(r"[^\W_]+", text.lower())
+    runs = lambda words: {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    for k in range(40):
+        words = notice.split()
+        for _ in range(k % 4):
+            words[pick.randrange(len(words))] = f"other{k}"
+        rows.append((k, " ".join(words)))
+        want[k] = len(runs(split(notice)) & runs(split(rows[-1][1]))) / len(runs(split(notice)))
+    only = notice_table(spark, [("GPL-3.0-or-later", notice)])
+    got = {r.doc_id: r.share for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string"), only).collect()}
+    assert got == {k: share for k, share in want.items() if share >= 0.8}
+
+
 def test_short_notices_are_found_between_any_words(spark):
     # Made-up texts: each notice between 300 different pairs of neighbours.
     short = [(name, notice) for name, notice in NOTICES if len(notice.split()) < 8]
