@@ -9,7 +9,11 @@ set, otherwise the current time.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold as G
 from tallyhouse.plans import identity as ID
@@ -17,11 +21,14 @@ from tallyhouse.plans import learning as ML
 from tallyhouse.plans import lines as LN
 from tallyhouse.plans import loads as L
 from tallyhouse.plans import quality as Q
+from tallyhouse.plans import refresh as RF
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
+from tallyhouse.plans import views as V
 from tallyhouse.schemas import GOLD_TABLES, RAW_TABLES, read_raw
 from tallyhouse.session import resolve_as_of, stored
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -367,6 +374,78 @@ def typed_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return L.width_report(raw)
 
 
+# --- The stored warehouse
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse of its own for one job, with empty raw and cleaned tables."""
+    warehouse = Warehouse(spark, _fresh_root(spark, "warehouse"), f"w{uuid.uuid4().hex[:12]}")
+    V.declare_layers(warehouse)
+    return warehouse
+
+
+def lasting_gold_views(spark: SparkSession, raw_dir: str, first_before: int = 20200101) -> DataFrame:
+    """Publish the star schema as views over cleaned tables that hold the order
+    lines dated before ``first_before``, load the cleaned tables again from all
+    rows, and compare what another session reads from the views each time."""
+    as_of, raw = resolve_as_of(spark), raw_tables(spark, raw_dir)
+    warehouse = _new_warehouse(spark)
+    early = raw | {"crm_sales_details": raw["crm_sales_details"].where(F.col("sls_order_dt") < first_before)}
+
+    def seen() -> list[tuple]:
+        later = spark.newSession()  # defines nothing itself
+        gold = warehouse.database("gold")
+        amounts = {"fact_sales": "CAST(sum(sales_amount) AS DECIMAL(22,2))"}
+        return [later.sql(f"SELECT count(*), {amounts.get(view, 'CAST(NULL AS DECIMAL(22,2))')} FROM {gold}.{view}").first() for view in GOLD_TABLES]
+
+    V.load_cleaned(warehouse, early, as_of)
+    V.define_star(warehouse)
+    first = seen()
+    V.load_cleaned(warehouse, raw, as_of)
+    rows = [(view, a[0], b[0], a[1], b[1]) for view, a, b in zip(GOLD_TABLES, first, seen())]
+    return spark.createDataFrame(rows, "view_name string, rows_first bigint, rows_now bigint, sales_first decimal(22,2), sales_now decimal(22,2)")
+
+
+def retain_table_versions(spark: SparkSession, raw_dir: str, keep: int = 3, runs: int = 5) -> DataFrame:
+    """Load the cleaned tables on ``runs`` days in a row, the last one today,
+    keeping ``keep`` versions of each, and list what is left."""
+    as_of, raw = resolve_as_of(spark), raw_tables(spark, raw_dir)
+    warehouse = _new_warehouse(spark)
+    for ago in reversed(range(runs)):
+        V.load_cleaned(warehouse, raw, as_of - dt.timedelta(days=ago), keep)
+    return V.remaining_versions(warehouse)
+
+
+def data_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load all layers of a warehouse and list their columns, as another session finds them."""
+    as_of, raw = resolve_as_of(spark), raw_tables(spark, raw_dir)
+    warehouse = _new_warehouse(spark)
+    V.load(warehouse, "bronze", raw, as_of)
+    V.load_cleaned(warehouse, raw, as_of)
+    V.define_star(warehouse)
+    return V.data_catalog(spark.newSession(), warehouse.name)
+
+
+def incremental_refresh(spark: SparkSession, raw_dir: str, first_before: str = "2018-01-01", split: str = "2024-01-01") -> DataFrame:
+    """Build a warehouse from the customers and products known before
+    ``first_before`` and all past order lines, then bring it up to date from
+    four deliveries: the other customers, the other products, and the lines
+    delivered before and from ``split`` on. Returns the fact."""
+    as_of, raw = resolve_as_of(spark), raw_tables(spark, raw_dir)
+    customers, products = raw["crm_cust_info"], raw["crm_prd_info"]
+    early_customers = F.coalesce(F.col("cst_create_date") < first_before, F.lit(False))
+    early_products = F.coalesce(F.col("prd_start_dt") < first_before, F.lit(False))
+    lines = spark.read.parquet(f"{raw_dir.rstrip('/')}/crm_sales_deliveries.parquet")
+    warehouse = Warehouse(spark, _fresh_root(spark, "warehouse"), f"w{uuid.uuid4().hex[:12]}")
+    RF.prepare(warehouse)
+    RF.apply_delivery(warehouse, "first build", as_of, customers.where(early_customers), products.where(early_products),
+                      raw["crm_sales_details"], {name: raw[name] for name in RF.ERP})
+    RF.apply_delivery(warehouse, "customers", as_of, customers=customers.where(~early_customers))
+    RF.apply_delivery(warehouse, "products", as_of, products=products.where(~early_products))
+    RF.apply_delivery(warehouse, f"lines before {split}", as_of, lines=lines.where(F.col("delivered_on") < split))
+    RF.apply_delivery(warehouse, f"lines from {split}", as_of, lines=lines.where(F.col("delivered_on") >= split))
+    return RF.identified_facts(warehouse)
+
+
 # --- Line-level, approximate, identity and learned jobs
 
 def dedupe_resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:

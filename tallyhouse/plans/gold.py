@@ -55,8 +55,14 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame,
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension numbered 1..n by customer id (ties by the other
     columns, NULLs first)."""
-    j = customers_enriched(customers, demographics, locations)
-    rows = j.select(
+    rows = customer_columns(customers_enriched(customers, demographics, locations))
+    order = tie_order(rows, [F.col("customer_id").asc_nulls_first()], skip=["customer_id"])
+    return dense_key(rows, "customer_key", order)
+
+
+def customer_columns(enriched: DataFrame) -> DataFrame:
+    """The dimension's columns, but for the surrogate key, of ``customers_enriched``."""
+    return enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -67,8 +73,6 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    order = tie_order(rows, [F.col("customer_id").asc_nulls_first()], skip=["customer_id"])
-    return dense_key(rows, "customer_key", order)
 
 
 def products_with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def products_with_category(products: DataFrame, categories: DataFrame) -> DataFr
     return lookup(products, c, norm_key("cat_id"), norm_key("__c_id"))
 
 
-def _product_rows(j: DataFrame) -> DataFrame:
+def product_columns(j: DataFrame) -> DataFrame:
+    """The dimension's columns, but for the surrogate key, and the end date, of ``products_with_category``."""
     return j.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -99,7 +104,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (no end date) with their category, numbered
     1..n by product id (ties by the other columns, NULLs first)."""
     current = products.where(F.col("prd_end_dt").isNull())
-    rows = _product_rows(products_with_category(current, categories)).drop("end_date")
+    rows = product_columns(products_with_category(current, categories)).drop("end_date")
     order = tie_order(rows, [F.col("product_id").asc_nulls_first()], skip=["product_id"])
     return dense_key(rows, "product_key", order)
 
@@ -107,16 +112,17 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product version with its validity period, current flag and
     category, numbered 1..n by product id."""
-    rows = _product_rows(products_with_category(products, categories))
+    rows = product_columns(products_with_category(products, categories))
     rows = rows.withColumn("is_current", F.col("end_date").isNull())
     order = tie_order(rows, [F.col("product_id").asc_nulls_first()], skip=["product_id"])
     return dense_key(rows, "version_key", order)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned order lines with the surrogate keys of their current product and
     their customer. Repeated dimension keys multiply lines, as the source's
-    left joins do; unmatched lines keep NULL keys."""
+    left joins do; unmatched lines keep NULL keys. Columns of ``sales`` in
+    ``keep`` are carried through after the fact's own."""
     pk = products.select(F.col("product_number").alias("__pn"), "product_key")
     ck = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
     j = lookup(sales, pk, norm_key("sls_prd_key"), norm_key("__pn"))
@@ -130,6 +136,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 

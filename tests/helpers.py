@@ -21,10 +21,10 @@ def fixed_clock(sql: str, as_of: dt.datetime) -> str:
 def duck_rows(raw_dir: str, sql: str, as_of: dt.datetime | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        path = os.path.join(raw_dir, f"{t.name}.parquet")
+    for name in [*(t.name for t in RAW_TABLES), "crm_sales_deliveries"]:
+        path = os.path.join(raw_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t.name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     if as_of is not None:
         sql = fixed_clock(sql, as_of)
     cur = con.execute(sql)
