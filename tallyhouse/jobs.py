@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import erasure as ER
 from tallyhouse.plans import gold as G
 from tallyhouse.plans import identity as ID
 from tallyhouse.plans import learning as ML
@@ -446,6 +447,24 @@ def incremental_refresh(spark: SparkSession, raw_dir: str, first_before: str = "
     return RF.identified_facts(warehouse)
 
 
+def expire_customer_data(spark: SparkSession, raw_dir: str, years: int = 5) -> DataFrame:
+    """Load a warehouse twice, so that it holds older versions, erase the
+    personal data of customers inactive for ``years``, and return the customer
+    dimension that is left."""
+    as_of, raw = resolve_as_of(spark), raw_tables(spark, raw_dir)
+    warehouse = _new_warehouse(spark)
+    V.declare_star(warehouse)
+    ER.declare_rejects(warehouse)
+    silver = S.build_silver(raw, as_of)
+    gold = dimensions(spark, raw_dir, as_of)
+    for _ in range(2):
+        V.load(warehouse, "bronze", raw, as_of)
+        V.load(warehouse, "silver", silver, as_of)
+        V.load(warehouse, "gold", {name: gold[name] for name in GOLD_TABLES}, as_of)
+    ER.erase_expired(warehouse, as_of, years)
+    return ER.customers_with_expiry(warehouse, as_of, years)
+
+
 # --- Line-level, approximate, identity and learned jobs
 
 def dedupe_resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def declare_layers(warehouse: Warehouse, layers: tuple[str, ...] = ("bronze", "s
             warehouse.declare(layer, table, rows.schema, MEANINGS[layer])
 
 
+def declare_star(warehouse: Warehouse) -> None:
+    """Create the star schema as stored tables, for those who load it instead of viewing it."""
+    raw = {t.name: warehouse.spark.createDataFrame([], t.struct) for t in RAW_TABLES}
+    for table, rows in G.build_gold(S.build_silver(raw, dt.datetime(2000, 1, 1))).items():
+        warehouse.declare("gold", table, rows.schema, MEANINGS["gold"])
+
+
 def define_star(warehouse: Warehouse) -> None:
     """Define the star schema as views over the cleaned tables. They always show
     these as last loaded, and last as long as the catalog."""
