@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import corrections as C
 from tallyhouse.plans import erasure as ER
 from tallyhouse.plans import gold as G
 from tallyhouse.plans import identity as ID
@@ -465,6 +466,35 @@ def expire_customer_data(spark: SparkSession, raw_dir: str, years: int = 5) -> D
     return ER.customers_with_expiry(warehouse, as_of, years)
 
 
+# --- Corrections
+
+def price_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines priced over three times above or below their product's median price."""
+    return C.price_outliers(silver_sales(spark, raw_dir))
+
+
+def restore_order_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned order lines with missing dates and customers filled from their orders."""
+    return C.restore_order_headers(silver_sales(spark, raw_dir))
+
+
+def relink_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For keys without a match, the existing key that they were meant to be."""
+    return C.relink_orphans(silver_tables(spark, raw_dir), dimensions(spark, raw_dir))
+
+
+def orphan_sales_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rows behind each relationship check, stored in a table for each relationship."""
+    database = f"quality_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{_fresh_root(spark, 'quality')}'")
+    return C.store_orphans(spark, C.orphan_rows(silver_tables(spark, raw_dir), dimensions(spark, raw_dir)), database)
+
+
+def late_line_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late order lines by delivery and days late."""
+    return C.late_line_report(spark.read.parquet(f"{raw_dir.rstrip('/')}/crm_sales_deliveries.parquet"), resolve_as_of(spark))
+
+
 # --- Line-level, approximate, identity and learned jobs
 
 def dedupe_resent_sales(spark: SparkSession, raw_dir: str) -> DataFrame:

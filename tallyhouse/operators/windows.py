@@ -143,10 +143,11 @@ def dense_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
 
 def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bool = False,
                          groups: Sequence[str] = (), buckets: int | None = None,
-                         relative_error: float = 0.001) -> DataFrame:
+                         relative_error: float = 0.001, weight: str | None = None) -> DataFrame:
     """Add ``name``: how many rows of the same group (all rows when
     ``groups`` is empty) have a strictly smaller ``value`` (strictly larger
     with ``descending``). ``value`` must not be NULL; NULL groups are a group.
+    A row counts as many times as its ``weight``, if there is one.
 
     Rows are first collapsed to (group, value, count) map-side, so a value
     shared by most rows is one row from then on. The distinct values are
@@ -155,7 +156,8 @@ def count_strictly_below(df: DataFrame, value: str, name: str, *, descending: bo
     """
     key = "__rank_value"
     keyed = df.withColumn(key, (-F.col(value)) if descending else F.col(value))
-    distinct = _materialise(keyed.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("__n")))
+    distinct = _materialise(keyed.groupBy(*groups, key).agg(
+        (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("__n")))
     with_bucket = _range_buckets(distinct, key, buckets, relative_error)
     parts = [*groups, "__bucket"]
     counts = with_bucket.groupBy(*parts).agg(F.sum("__n").alias("__bn"))

@@ -101,9 +101,10 @@ def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return stamp(out, as_of)
 
 
-def silver_sales(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+def silver_sales(raw: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn yyyymmdd integers into dates and reconcile amount and price from
-    the raw values in one projection. No row is removed; no shuffle."""
+    the raw values in one projection. No row is removed; no shuffle. Columns
+    in ``keep`` are carried through."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     out = raw.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
@@ -113,6 +114,7 @@ def silver_sales(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
         reconciled_sales(s, q, p).alias("sls_sales"),
         F.col(q),
         reconciled_price(s, q, p).alias("sls_price"),
+        *keep,
     )
     return stamp(out, as_of)
 
