@@ -28,7 +28,7 @@ from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
 from tallyhouse.plans import views as V
 from tallyhouse.schemas import GOLD_TABLES, RAW_TABLES, read_raw
-from tallyhouse.session import resolve_as_of, stored
+from tallyhouse.session import resolve_as_of, stored, times_dropped
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ def dimensions(spark: SparkSession, raw_dir: str, as_of=None) -> dict[str, DataF
     """The star schema over ``raw_dir`` with both dimensions stored and the
     fact not yet built. They are reused until the clock or a raw file changes."""
     clock = resolve_as_of(spark, as_of)
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), clock, _raw_state(spark, raw_dir))
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), clock, _raw_state(spark, raw_dir), times_dropped())
     if key not in _GOLD:
         _GOLD[key] = G.build_gold(silver_tables(spark, raw_dir, clock), lambda name, df: stored(df, name))
     return _GOLD[key]
@@ -535,6 +535,11 @@ def sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ML.sales_forecast(ML.monthly_category_sales(g["fact_sales"], g["dim_products"]))
 
 
+def repurchase_probability(spark: SparkSession, raw_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Each customer's chance of ordering within the year from ``cutoff`` on."""
+    return ML.repurchase_probability(fact_sales(spark, raw_dir), dt.date.fromisoformat(cutoff))
+
+
 def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers grouped by k-means on recency, frequency, spend and demographics."""
     g = _g(spark, raw_dir)

@@ -13,6 +13,13 @@ AS_OF_CONF = "tallyhouse.as_of"
 
 #: Folders written by ``stored`` in this process.
 _STORED: list[str] = []
+#: How often they were dropped. Whoever reuses stored tables has to look at it.
+_DROPS = [0]
+
+
+def times_dropped() -> int:
+    """How often ``drop_stored`` has run: tables stored before the last time are gone."""
+    return _DROPS[0]
 
 
 def build_session(master: str | None = None, app_name: str = "tallyhouse",
@@ -124,6 +131,7 @@ def drop_stored(spark: SparkSession) -> int:
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     dropped = 0
+    _DROPS[0] += 1
     while _STORED:
         path = hadoop(_STORED.pop())
         dropped += bool(path.getFileSystem(conf).delete(path, True))

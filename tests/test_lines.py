@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import jobs
 from tallyhouse.plans import identity as ID
 from tallyhouse.plans import learning as ML
 from tallyhouse.plans import lines as LN
 from tallyhouse.plans.silver import build_silver
 from tallyhouse.schemas import CRM_CUST_INFO, RAW_TABLES, read_raw
+from tallyhouse.session import drop_stored
 from tests.conftest import AS_OF
 from tests.helpers import assert_same
 from tests.test_reports import gold_of
@@ -163,3 +165,51 @@ def test_clusters_separate_held_out_customers(spark, sf01):
     mean = np.mean([p for p, _ in pts], axis=0)
     total = sum(float(np.sum((p - mean) ** 2)) for p, _ in pts)
     assert within < 0.7 * total
+
+
+def quality(scored, ordered: set) -> tuple[float, float]:
+    """Mean squared error, and the share of pairs in the right order (ties count half)."""
+    order = sorted((r.probability, r.customer_key in ordered) for r in scored)
+    n = sum(hit for _, hit in order)
+    ranks = {}
+    for place, (p, _) in enumerate(order, 1):
+        ranks.setdefault(p, []).append(place)
+    above = sum(sum(ranks[p]) / len(ranks[p]) for p, hit in order if hit) - n * (n + 1) / 2
+    return sum((p - hit) ** 2 for p, hit in order) / len(order), above / (n * (len(order) - n))
+
+
+@pytest.mark.parametrize("year", [2019, 2024])
+def test_repurchase_probability_on_the_year_to_come(spark, sf01, year):
+    fact = gold_of(spark, sf01)["fact_sales"].where("customer_key IS NOT NULL AND order_date IS NOT NULL").select(
+        "customer_key", "order_date", "sales_amount", "product_key").persist()
+    cutoff = dt.date(year, 1, 1)
+    scored = ML.repurchase_probability(fact, cutoff).collect()
+
+    def known(day):
+        return {r[0] for r in fact.where(F.col("order_date") < day).select("customer_key").distinct().collect()}
+
+    def bought(y):
+        return {r[0] for r in fact.where(F.year("order_date") == y).select("customer_key").distinct().collect()}
+
+    assert {r.customer_key for r in scored} == known(cutoff) and len(scored) == len(known(cutoff)) > 1_000
+    before = known(dt.date(year - 1, 1, 1))
+    share, ordered = len(before & bought(year - 1)) / len(before), bought(year)
+    error, right = quality(scored, ordered)
+    flat = sum((share - (r.customer_key in ordered)) ** 2 for r in scored) / len(scored)
+    assert error < flat and right >= 0.55, (error, flat, right)
+    again = ML.repurchase_probability(fact.where(F.col("order_date") < cutoff), cutoff).collect()
+    assert {r.customer_key: round(r.probability, 9) for r in again} == {r.customer_key: round(r.probability, 9) for r in scored}
+
+
+def test_repurchase_probability_without_history(spark):
+    fact = spark.createDataFrame([(1, dt.date(2020, 5, 1), None, None), (1, dt.date(2021, 5, 1), None, 2), (None, dt.date(2020, 1, 1), None, 1)],
+                                 "customer_key long, order_date date, sales_amount decimal(12,2), product_key long")
+    assert [r.probability for r in ML.repurchase_probability(fact, dt.date(2021, 1, 1)).collect()] == [0.5]
+    assert [r.probability for r in ML.repurchase_probability(fact, dt.date(2022, 1, 1)).collect()] == [0.75]
+    assert ML.repurchase_probability(fact, dt.date(2020, 1, 1)).count() == 0
+
+
+def test_dropped_tables_are_built_again(spark, sf001):
+    before = jobs.sales_trends(spark, sf001).count()
+    drop_stored(spark)
+    assert jobs.sales_trends(spark, sf001).count() == before
