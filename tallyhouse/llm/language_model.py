@@ -39,7 +39,7 @@ HELD_OUT = 10
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn",
-                block_bytes: int = 16 << 20) -> DataFrame:
+                block_bytes: int = 12 << 20) -> DataFrame:
     """One row per input row: ``id_col``, ``learn_col``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -94,8 +94,10 @@ class _Block:
         self.starts = np.cumsum(lengths) - lengths
         self.is_token = np.ones(len(marks), bool)
         self.is_token[self.starts] = False
-        pairs = np.empty_like(marks)
-        pairs[1:] = _mixed(marks[:-1], marks[1:])
+        pairs = np.zeros_like(marks)
+        for start in range(1, len(marks), TOKENS):
+            end = min(start + TOKENS, len(marks))
+            pairs[start:end] = _mixed(marks[start - 1:end - 1], marks[start:end])
         # Different n-grams in the order of their keys, and which one stands at each place.
         self.keys, self.at = {}, {}
         self.keys[1], self.at[1] = _numbered(marks)
@@ -162,6 +164,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _ask(group: pd.DataFrame, ranges: int) -> pd.DataFrame:
     """A row for each range of keys: the block's n-grams there and its own counts."""
+    pa.default_memory_pool().release_unused()  # what earlier batches took
     block, out = _Block(group), []
     for size, keys in block.keys.items():
         own, part = block.own(size), (keys >> np.uint64(32)).astype(np.int64) * ranges >> 32
@@ -226,6 +229,7 @@ class _Corpus:
         return pd.concat(out)
 
     def scores(self, group: pd.DataFrame, held: pd.DataFrame, weights: np.ndarray) -> pd.DataFrame:
+        pa.default_memory_pool().release_unused()  # what earlier batches took
         block, counts = self._counts(group, held)
         begins, out = block.starts - np.arange(len(block.starts)), []  # without the BEGINs
         for texts in block.stretches():
