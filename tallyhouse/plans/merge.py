@@ -1,14 +1,12 @@
 """Merging new customer versions into the stored cleaned customers.
 
-The stored table is split into hash buckets of ``cst_id``; each bucket is its
-own committed version in the table store. A merge reads only the buckets the
-batch touches, picks the winner per id among the stored winner and the new
-rows under the same rule as the cleaned build, and writes just those buckets
-in one job; untouched buckets keep their files. All touched buckets are
-committed with one catalog append, so readers see the whole merge or none of
-it. Each stored row keeps its raw values next to the cleaned ones, so later
-merges compare raw to raw. A stored row stays as it is, load date included,
-until a newer version wins; a batch in which none does writes nothing.
+The table is stored in ranges of ids. A merge reads only the ranges that the
+batch touches, picks the winner per id among the stored winner and the new rows
+under the same rule as the cleaned build, and writes only ranges with a new
+winner, all of which become visible together. As ids are counted up, new
+customers fill new ranges, however many are stored. Each row keeps its raw
+values next to the cleaned ones, so later merges compare raw to raw. A row stays
+as it is, load date included, until a newer version wins.
 """
 
 from __future__ import annotations
@@ -18,108 +16,51 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.meanings import MEANINGS
+from tallyhouse.plans.refresh import customer_part
 from tallyhouse.plans.silver import RAW_CUSTOMER_COLUMNS, clean_customers, customer_winners
-from tallyhouse.sources.store import TableStore, Written, new_version
-
-CLEAN_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
-                 "cst_gndr", "cst_create_date", "dwh_create_date"]
-RAW_PREFIX = "src_"
-SOURCE_COLUMNS = tuple(RAW_PREFIX + c for c in RAW_CUSTOMER_COLUMNS)
-
-
-def bucket_of(key: F.Column, buckets: int) -> F.Column:
-    """The hash bucket 0..buckets-1 of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A table stored as hash buckets of one key column."""
-
-    def __init__(self, store: TableStore, layer: str, table: str, key: str, buckets: int = 16):
-        self.store, self.layer, self.table = store, layer, table
-        self.key, self.buckets = key, buckets
-
-    def _name(self, b: int) -> str:
-        return f"{self.table}__bucket_{b:05d}"
-
-    def paths(self, only: set[int] | None = None) -> list[str]:
-        out = []
-        for (layer, name), v in self.store.current().items():
-            if layer != self.layer or not name.startswith(f"{self.table}__bucket_"):
-                continue
-            if only is None or int(name.rsplit("_", 1)[1]) in only:
-                out.append(v["path"])
-        return sorted(out)
-
-    def read(self, only: set[int] | None = None) -> DataFrame | None:
-        paths = self.paths(only)
-        return self.store.spark.read.parquet(*paths) if paths else None
-
-    def replace_buckets(self, rows: DataFrame, touched: list[int], run_id: str) -> int:
-        """Write ``rows`` (all rows of the ``touched`` buckets) in one job and
-        commit those buckets together; a touched bucket left empty gets an
-        empty version."""
-        spark = self.store.spark
-        version = new_version()
-        base = f"{self.store.root}/{self.layer}/{self.table}/v={version}"
-        rows.withColumn("__bucket", bucket_of(F.col(self.key), self.buckets)) \
-            .write.mode("errorifexists").partitionBy("__bucket").parquet(base)
-        counts = {r["__bucket"]: r["n"] for r in spark.read.parquet(base).groupBy("__bucket")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        written = []
-        for b in touched:
-            path = f"{base}/__bucket={b}"
-            if b not in counts:
-                spark.createDataFrame([], rows.schema).write.mode("errorifexists").parquet(path)
-            written.append(Written(self.layer, self._name(b), version, path, int(counts.get(b, 0))))
-        if written:
-            self.store.commit(written, run_id)
-        return sum(w.rows for w in written)
-
-
-def customers_table(store: TableStore, buckets: int = 16) -> BucketedTable:
-    """The stored cleaned customers that merges update, bucketed by id."""
-    return BucketedTable(store, "silver", "crm_cust_info_merged", "cst_id", buckets)
-
-
-def stored_form(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Cleaned columns plus the raw values they came from."""
-    src = winners.select(*RAW_CUSTOMER_COLUMNS,
-                         *[F.col(c).alias(RAW_PREFIX + c) for c in RAW_CUSTOMER_COLUMNS])
-    return clean_customers(src, as_of, keep=SOURCE_COLUMNS)
-
-
-def merge_customers(table: BucketedTable, batch: DataFrame, as_of: dt.datetime, run_id: str) -> int:
-    """Merge raw customer rows into the stored table by ``cst_id``: an
-    arriving version replaces the stored one only if it wins under the
-    cleaned build's rule. Only buckets with a new winner are written. Returns
-    the rows written."""
-    keyed = batch.select(*RAW_CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull())
-    touched = sorted(r["b"] for r in keyed.select(bucket_of(F.col("cst_id"), table.buckets)
-                                                  .alias("b")).distinct().collect())
-    if not touched:
+from tallyhouse.schemas import CRM_CUST_INFO
+from tallyhouse.session import stored
+from tallyhouse.sources.warehouse import Warehouse
+
+TABLE = "merged_customers"
+SOURCE_COLUMNS = {f"src_{c}": c for c in RAW_CUSTOMER_COLUMNS}
+
+
+def _cleaned(winners: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Cleaned columns, the raw values they came from, and the range of the id."""
+    raw = winners.select("*", *[F.col(c).alias(source) for source, c in SOURCE_COLUMNS.items()])
+    return clean_customers(raw, as_of, keep=tuple(SOURCE_COLUMNS))
+
+
+def prepare_customers(warehouse: Warehouse) -> None:
+    """Create the table of cleaned customers that merges update, unless it exists."""
+    meanings = MEANINGS["silver"] | {source: f"{MEANINGS['bronze'][c]}, as sent" for source, c in SOURCE_COLUMNS.items()}
+    rows = _cleaned(warehouse.spark.createDataFrame([], CRM_CUST_INFO.struct), dt.datetime(2000, 1, 1))
+    warehouse.declare("silver", TABLE, rows.schema, meanings)
+
+
+def merge_customers(warehouse: Warehouse, batch: DataFrame, as_of: dt.datetime, label: str) -> int:
+    """Merge raw customer rows into the stored table by ``cst_id``: an arriving
+    version replaces the stored one only if it wins. Rows without an id are left
+    out. Returns how many customers changed; with none, nothing is written, so a
+    repeated merge does no harm. ``label`` names the merge among the warehouse's runs."""
+    part = customer_part("cst_id").alias("part")
+    new = stored(batch.select(*RAW_CUSTOMER_COLUMNS).where("cst_id IS NOT NULL"), "arrived-customers")
+    run = warehouse.begin(label, as_of)
+    held = run.read("silver", TABLE, [r["part"] for r in new.select(part).distinct().collect()])
+    before = held.select(*[F.col(source).alias(c) for source, c in SOURCE_COLUMNS.items()])
+    changes = stored(customer_winners(before.unionByName(new)).exceptAll(before), "changed-customers")
+    sizes = {r["part"]: r["count"] for r in changes.groupBy(part).count().collect()}
+    if not sizes:
         return 0
-    stored = table.read(set(touched))
-    changes = customer_winners(keyed)
-    if stored is not None:
-        previous = stored.select(*[F.col(RAW_PREFIX + c).alias(c) for c in RAW_CUSTOMER_COLUMNS])
-        changes = customer_winners(previous.unionByName(keyed)).subtract(previous)
-    changes = changes.persist()
-    try:
-        changed = sorted(r["b"] for r in changes.select(bucket_of(F.col("cst_id"), table.buckets)
-                                                        .alias("b")).distinct().collect())
-        if not changed:
-            return 0
-        rows = stored_form(changes, as_of)
-        kept = table.read(set(changed))
-        if kept is not None:
-            rows = kept.join(changes.select("cst_id"), "cst_id", "left_anti").select(rows.columns).unionByName(rows)
-        return table.replace_buckets(rows, changed, run_id)
-    finally:
-        changes.unpersist()
+    rows = _cleaned(changes, as_of).withColumn("part", part)
+    kept = run.read("silver", TABLE, list(sizes)).join(changes.select("cst_id"), "cst_id", "left_anti")
+    run.write("silver", TABLE, stored(kept.select(rows.columns).unionByName(rows), "merged-customers"), part="part")
+    run.publish()
+    return sum(sizes.values())
 
 
-def read_customers(table: BucketedTable) -> DataFrame | None:
+def read_customers(warehouse: Warehouse) -> DataFrame:
     """The stored cleaned customers, as the cleaned build defines them."""
-    df = table.read()
-    return df.select(*CLEAN_COLUMNS) if df is not None else None
+    return warehouse.read("silver", TABLE).drop(*SOURCE_COLUMNS)
