@@ -11,6 +11,7 @@ from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
 from tallyhouse.schemas import RAW_BY_NAME, conform, read_raw
+from tallyhouse.sources.extracts import rejected_lines
 from tests.conftest import AS_OF
 from tests.test_reports import gold_of
 
@@ -64,3 +65,9 @@ def test_reports_aggregate_partially_and_limit_groups_early(spark, odd, capsys):
     for df in (R.top_customers_by_country(f, dc), R.top_products_by_category(f, dp)):
         plan = plan_text(df, capsys)
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_rejected_lines_are_split_once(spark, workdir, capsys):
+    spark.createDataFrame([("a,b",), ("1,2",)], "value string").write.text(f"{workdir}/lines")
+    plan = plan_text(rejected_lines(spark, f"{workdir}/lines", RAW_BY_NAME["erp_loc_a101"]), capsys)
+    assert plan.count("split(") == 1
