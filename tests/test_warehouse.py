@@ -113,3 +113,11 @@ def test_lasting_views_and_catalog(spark, sf001):
     for spec in RAW_TABLES:
         kinds = [(r.column_name, r.data_type) for r in sorted(columns, key=lambda r: r.position) if (r.layer, r.table_name) == ("bronze", spec.name)]
         assert kinds == [(c.name, c.dtype.simpleString()) for c in spec.columns]
+
+
+def test_rows_of_a_part_are_read_where_they_are_stored(spark, warehouse):
+    run = warehouse.begin("first", AS_OF)
+    run.write("gold", "t", spark.range(1000, numPartitions=4).withColumn("part_of", F.lit("x")))
+    run.publish()
+    assert warehouse.read("gold", "t").select(F.spark_partition_id()).distinct().count() > 1
+    assert all(file.endswith(".zstd.parquet") for file in spark.table(warehouse._storage("gold", "t")).inputFiles())
