@@ -63,3 +63,18 @@ def test_no_file_keeps_what_was_erased(spark, workdir):
 
 def test_expiry_matches_equivalent_sql(spark, odd):
     assert_same(jobs.expire_customer_data(spark, odd), odd, E.CUSTOMERS_WITH_EXPIRY_SQL, AS_OF)
+
+
+def test_order_lines_are_joined_once_for_both_loads(spark, workdir, monkeypatch):
+    for t in RAW_TABLES:
+        spark.createDataFrame(ROWS.get(t.name, []), t.struct).write.parquet(f"{workdir}/{t.name}.parquet")
+    facts, load = [], V.load
+
+    def watched(warehouse, layer, tables, *args):
+        facts.extend(rows for name, rows in tables.items() if name == "fact_sales")
+        load(warehouse, layer, tables, *args)
+
+    monkeypatch.setattr(V, "load", watched)
+    assert jobs.expire_customer_data(spark, workdir).count() == 5
+    plans = [f._jdf.queryExecution().optimizedPlan().toString() for f in facts]
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
