@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold as G
 from tallyhouse.plans import quality as Q
@@ -71,3 +72,10 @@ def test_rejected_lines_are_split_once(spark, workdir, capsys):
     spark.createDataFrame([("a,b",), ("1,2",)], "value string").write.text(f"{workdir}/lines")
     plan = plan_text(rejected_lines(spark, f"{workdir}/lines", RAW_BY_NAME["erp_loc_a101"]), capsys)
     assert plan.count("split(") == 1
+
+
+def test_lines_are_not_repeated_to_count_several_columns(spark, capsys):
+    lines = spark.createDataFrame([(1, "a", 7, 2), (1, "a", 8, None), (1, "b", None, 3), (2, None, None, None), (None, "c", 7, 1), (None, "c", 7, 1)],
+                                  "k long, order string, customer long, quantity int")
+    totals = R.totals_by(lines, "k", {"orders": "order", "customers": "customer"}, {"units": (F.sum, "quantity"), "most": (F.max, "quantity")})
+    assert {tuple(r) for r in totals.collect()} == {(1, 2, 2, 5, 3), (2, 0, 0, None, None), (None, 1, 1, 2, 1)}
