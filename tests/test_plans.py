@@ -79,3 +79,6 @@ def test_lines_are_not_repeated_to_count_several_columns(spark, capsys):
                                   "k long, order string, customer long, quantity int")
     totals = R.totals_by(lines, "k", {"orders": "order", "customers": "customer"}, {"units": (F.sum, "quantity"), "most": (F.max, "quantity")})
     assert {tuple(r) for r in totals.collect()} == {(1, 2, 2, 5, 3), (2, 0, 0, None, None), (None, 1, 1, 2, 1)}
+    facts = spark.createDataFrame([], "order_number string, product_key long, customer_key long, order_date date, sales_amount decimal(12,2), quantity int")
+    customers = spark.createDataFrame([], "customer_key long, customer_number string, country string")
+    assert "Expand" not in plan_text(R.customer_behavior(facts, customers, AS_OF), capsys)
