@@ -11,6 +11,7 @@ from tallyhouse.functions.text import norm_key
 from tallyhouse.plans.reports import with_product
 from tallyhouse.plans.silver import silver_ctes
 from tallyhouse.schemas import CRM_SALES_DETAILS
+from tallyhouse.session import join_by_hash
 
 
 def dedupe_resent_sales(raw_sales: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     s = sales.withColumn("__sk", norm_key("sls_prd_key"))
     cond = ((F.col("__sk") == F.col("__k")) & (F.col("__start") <= F.col("sls_order_dt"))
             & (F.col("__end").isNull() | (F.col("sls_order_dt") <= F.col("__end"))))
+    join_by_hash(s.sparkSession)
     j = s.join(v, cond, "left")
     return j.select(
         F.col("sls_ord_num").alias("order_number"),

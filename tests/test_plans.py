@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold as G
+from tallyhouse.plans import lines as LN
 from tallyhouse.plans import quality as Q
 from tallyhouse.plans import reports as R
 from tallyhouse.plans import silver as S
@@ -82,3 +84,24 @@ def test_lines_are_not_repeated_to_count_several_columns(spark, capsys):
     facts = spark.createDataFrame([], "order_number string, product_key long, customer_key long, order_date date, sales_amount decimal(12,2), quantity int")
     customers = spark.createDataFrame([], "customer_key long, customer_number string, country string")
     assert "Expand" not in plan_text(R.customer_behavior(facts, customers, AS_OF), capsys)
+
+
+def test_order_lines_are_not_sorted_to_look_up_their_keys(spark, capsys):
+    day = dt.date(2020, 1, 2)
+    lines = [("o1", "P1", 1, day, day, day, 5, 1, 5), ("o2", "p1 ", 2, day, day, day, 7, 1, 7), ("o3", None, None, day, day, day, 9, 1, 9)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_order_dt date, sls_ship_dt date, "
+                                         "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    products = spark.createDataFrame([("P1", 10), ("P2", 20)], "product_number string, product_key long")
+    customers = spark.createDataFrame([(1, 100)], "customer_id int, customer_key long")
+    versions = spark.createDataFrame([("P1", 3, 4, day, day)], "prd_key string, prd_id int, prd_cost int, prd_start_dt date, prd_end_dt date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact, at_version = G.fact_sales(sales, products, customers), LN.sales_at_product_version(sales, versions)
+        assert {(r.order_number, r.product_key, r.customer_key) for r in fact.collect()} == {("o1", 10, 100), ("o2", 10, None), ("o3", None, None)}
+        assert {(r.order_number, r.prd_id) for r in at_version.collect()} == {("o1", 3), ("o2", 3), ("o3", None)}
+        for df in (fact, at_version):
+            final = plan_text(df, capsys).split("== Initial Plan ==")[0]
+            assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
