@@ -23,9 +23,10 @@ def test_a_report_on_few_columns_does_not_store_the_fact(spark, workdir):
 
     def reports():
         best = jobs.top_products_by_category(spark, workdir).select("category", "product_number", "total_quantity").collect()
-        return sorted(map(tuple, best))
+        months = jobs.new_vs_returning_customers(spark, workdir).select("order_month", "new_customers", "returning_customers").collect()
+        return sorted(map(tuple, best)), sorted(map(tuple, months))
 
-    expected = [("Parts", "P1", 3), ("Parts", "P2", 6)]
+    expected = ([("Parts", "P1", 3), ("Parts", "P2", 6)], [(dt.date(2020, 1, 1), 1, 0), (dt.date(2020, 2, 1), 1, 1)])
     assert reports() == expected
     assert "stored" not in jobs.dimensions(spark, workdir)
     jobs.fact_sales(spark, workdir)
